@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.operators import catalog as catalog_ops
 from mostrador.operators import demand as demand_ops
 from mostrador.operators import sales as sales_ops
+from mostrador.plans import catalog as catalog_plan
 from mostrador.plans import demand as demand_plan
 from mostrador.plans import sales_report as report_plan
 from mostrador.session import shared_dir
@@ -134,6 +136,83 @@ def demand_forecast(spark: SparkSession, root: str, as_of=AS_OF, months: int = L
     return demand_plan.demand_forecast(s, as_of, horizon)
 
 
+# --- catalog -----------------------------------------------------------------------------------
+
+def _base(t: Tables) -> DataFrame:
+    return catalog_ops.catalog_base(t.inv_producto_sucursal, t.inv_producto, t.inv_categoria,
+                                    t.adm_impuestos, t.inv_marca, t.adm_cliente)
+
+
+def catalog_join(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.catalog_join(_base(Tables(spark, root)))
+
+
+def sellable_products(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog_ops.sellable_products(t.inv_producto, t.inv_producto_sucursal)
+
+
+def component_products(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.component_products(_base(Tables(spark, root)))
+
+
+def catalog_page(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.catalog_page(_base(Tables(spark, root)))
+
+
+def category_path(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog_ops.category_path(t.inv_producto, t.inv_categoria)
+
+
+def price_and_tax(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog_ops.price_and_tax(t.inv_producto, t.inv_producto_sucursal, t.adm_sucursal,
+                                     t.adm_impuestos)
+
+
+def decode_product_codes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog_ops.decode_product_codes(t.inv_producto, t.inv_producto_sucursal,
+                                            t.adm_impuestos)
+
+
+def round_quantity(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.round_quantity_rows(Tables(spark, root).inv_producto_sucursal)
+
+
+def round_money(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.round_money_rows(Tables(spark, root).inv_producto_sucursal)
+
+
+def lenient_number(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.lenient_number_rows(Tables(spark, root).adm_impuestos)
+
+
+def presentation_tiers(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.presentation_tiers(Tables(spark, root).inv_producto)
+
+
+def compound_options(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog_ops.compound_options(t.inv_producto, t.inv_producto_sucursal,
+                                        catalog_ops.component_products(_base(t)))
+
+
+def category_list(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.category_list(Tables(spark, root).inv_categoria)
+
+
+def product_catalog(spark: SparkSession, root: str, compound_config: DataFrame | None = None,
+                    images: DataFrame | None = None, catalog_name: str | None = "online"
+                    ) -> DataFrame:
+    """Nested catalog documents; ingredients and images come from optional extra tables."""
+    t = Tables(spark, root)
+    return catalog_plan.product_catalog(t.inv_producto_sucursal, t.inv_producto, t.inv_categoria,
+                                        t.adm_impuestos, t.inv_marca, t.adm_cliente,
+                                        t.adm_sucursal, compound_config, images, catalog_name)
+
+
 # --- sources -----------------------------------------------------------------------------------
 
 def tenant_scan(spark: SparkSession, root: str, companies=(1, 2, 3),
