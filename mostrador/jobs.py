@@ -9,18 +9,22 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.operators import backoffice as backoffice_ops
 from mostrador.operators import catalog as catalog_ops
+from mostrador.operators import parking as parking_ops
 from mostrador.operators import demand as demand_ops
 from mostrador.operators import sales as sales_ops
 from mostrador.plans import catalog as catalog_plan
 from mostrador.plans import demand as demand_plan
 from mostrador.plans import sales_report as report_plan
 from mostrador.session import shared_dir
-from mostrador.sources.tables import Tables, tenant_scan as scan_tables
+from mostrador.sources.tables import Tables, read_stream, tenant_scan as scan_tables
+from mostrador.streaming import parking_gate as gate_stream
 
 # Default parameters of the scheduled runs.
 REPORT_FROM = dt.date(2025, 1, 1)
@@ -213,6 +217,70 @@ def product_catalog(spark: SparkSession, root: str, compound_config: DataFrame |
                                         t.adm_sucursal, compound_config, images, catalog_name)
 
 
+# --- back office -------------------------------------------------------------------------------
+
+def supplier_list(spark: SparkSession, root: str) -> DataFrame:
+    return backoffice_ops.supplier_list(Tables(spark, root).adm_cliente)
+
+
+def branch_settings(spark: SparkSession, root: str) -> DataFrame:
+    return backoffice_ops.branch_settings(Tables(spark, root).adm_sucursal)
+
+
+def module_flag(spark: SparkSession, root: str) -> DataFrame:
+    return backoffice_ops.module_flag(Tables(spark, root).adm_sucursal)
+
+
+def cash_close_window(spark: SparkSession, root: str,
+                      as_of: dt.datetime = dt.datetime.combine(AS_OF, dt.time())) -> DataFrame:
+    return backoffice_ops.cash_close_window(Tables(spark, root).transacion_encabezado, as_of)
+
+
+def round_to_step(spark: SparkSession, root: str, digits: int = 1, is_decimal: bool = True,
+                  places: int = 2) -> DataFrame:
+    return backoffice_ops.round_to_step(Tables(spark, root).transacion_encabezado, digits,
+                                        is_decimal, places)
+
+
+# --- parking -----------------------------------------------------------------------------------
+
+def classify_plates(spark: SparkSession, root: str) -> DataFrame:
+    return parking_ops.classify_plates(Tables(spark, root).gate_events)
+
+
+def local_time(spark: SparkSession, root: str) -> DataFrame:
+    return parking_ops.local_time(Tables(spark, root).gate_events)
+
+
+def exempt_plates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return parking_ops.exempt_plates(t.gate_events, t.adm_sucursal)
+
+
+def grace_minutes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return parking_ops.grace_minutes(t.gate_events, t.adm_sucursal)
+
+
+def parking_entries(spark: SparkSession, root: str) -> DataFrame:
+    return parking_ops.parking_entries(Tables(spark, root).gate_events)
+
+
+def document_codes(spark: SparkSession, root: str) -> DataFrame:
+    return parking_ops.document_codes(Tables(spark, root).gate_events)
+
+
+def parking_gate_stream(spark: SparkSession, root: str, output: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Run the gate stream over the available events and return the decision log."""
+    run = uuid.uuid4().hex
+    out = output or shared_dir(spark, f"parking_gate/{run}/out")
+    ckpt = checkpoint or shared_dir(spark, f"parking_gate/{run}/checkpoint")
+    events = read_stream(spark, root, "gate_events")
+    gate_stream.run_gate_stream(spark, events, Tables(spark, root).adm_sucursal, out, ckpt)
+    return gate_stream.read_decisions(spark, out)
+
+
 # --- sources -----------------------------------------------------------------------------------
 
 def tenant_scan(spark: SparkSession, root: str, companies=(1, 2, 3),
@@ -225,4 +293,4 @@ def tenant_scan(spark: SparkSession, root: str, companies=(1, 2, 3),
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "dt", "DataFrame", "SparkSession", "F", "Tables", "shared_dir", "scan_tables"}]
+    "dt", "uuid", "read_stream", "DataFrame", "SparkSession", "F", "Tables", "shared_dir", "scan_tables"}]
