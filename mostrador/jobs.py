@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mostrador.operators import backoffice as backoffice_ops
 from mostrador.operators import catalog as catalog_ops
 from mostrador.operators import parking as parking_ops
+from mostrador.operators import payments as payment_ops
 from mostrador.operators import demand as demand_ops
 from mostrador.operators import sales as sales_ops
 from mostrador.plans import catalog as catalog_plan
@@ -25,6 +26,7 @@ from mostrador.plans import sales_report as report_plan
 from mostrador.session import shared_dir
 from mostrador.sources.tables import Tables, read_stream, tenant_scan as scan_tables
 from mostrador.streaming import parking_gate as gate_stream
+from mostrador.streaming import payment_webhook as pay_stream
 
 # Default parameters of the scheduled runs.
 REPORT_FROM = dt.date(2025, 1, 1)
@@ -281,6 +283,42 @@ def parking_gate_stream(spark: SparkSession, root: str, output: str | None = Non
     return gate_stream.read_decisions(spark, out)
 
 
+# --- payments ----------------------------------------------------------------------------------
+
+def active_payment_intents(spark: SparkSession, root: str) -> DataFrame:
+    return payment_ops.active_payment_intents(Tables(spark, root).boton_pago_intencion)
+
+
+def reconcile_payments(spark: SparkSession, root: str, output: str | None = None,
+                       receipts: DataFrame | None = None) -> DataFrame:
+    """Settle approved payments; writes receipts, the new intent snapshot and counts per company.
+
+    Returns the receipts written by this run. ``receipts`` are those of earlier runs (none by
+    default), so a rerun with them adds no receipt.
+    """
+    t = Tables(spark, root)
+    out = output or shared_dir(spark, f"reconcile_payments/{uuid.uuid4().hex}")
+    new, snap, counts = payment_ops.reconcile_payments(t.boton_pago_intencion, t.payment_status,
+                                                       receipts)
+    new.write.mode("overwrite").partitionBy("id_empresa").parquet(f"{out}/receipts")
+    snap.write.mode("overwrite").parquet(f"{out}/intents")
+    counts.write.mode("overwrite").parquet(f"{out}/settled_counts")
+    return (spark.read.schema(new.schema).parquet(f"{out}/receipts")
+            .select(*payment_ops.RECEIPT_COLUMNS))
+
+
+def payment_webhook_stream(spark: SparkSession, root: str, output: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Run the payment webhook stream over the available replies; return all receipts."""
+    run = uuid.uuid4().hex
+    out = output or shared_dir(spark, f"payment_webhook/{run}/out")
+    ckpt = checkpoint or shared_dir(spark, f"payment_webhook/{run}/checkpoint")
+    replies = read_stream(spark, root, "payment_status")
+    pay_stream.run_payment_stream(spark, replies, Tables(spark, root).boton_pago_intencion, out,
+                                  ckpt)
+    return pay_stream.read_receipts(spark, f"{out}/receipts").select(*payment_ops.RECEIPT_COLUMNS)
+
+
 # --- sources -----------------------------------------------------------------------------------
 
 def tenant_scan(spark: SparkSession, root: str, companies=(1, 2, 3),
