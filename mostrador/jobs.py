@@ -23,7 +23,12 @@ from mostrador.operators import sales as sales_ops
 from mostrador.plans import catalog as catalog_plan
 from mostrador.plans import demand as demand_plan
 from mostrador.plans import sales_report as report_plan
+from mostrador.schemas import TABLES
 from mostrador.session import shared_dir
+from mostrador.sinks import json_export as json_sink
+from mostrador.sinks import workbook as workbook_sink
+from mostrador.sources import extract
+from mostrador.sources import named_query as named
 from mostrador.sources.tables import Tables, read_stream, tenant_scan as scan_tables
 from mostrador.streaming import parking_gate as gate_stream
 from mostrador.streaming import payment_webhook as pay_stream
@@ -330,5 +335,57 @@ def tenant_scan(spark: SparkSession, root: str, companies=(1, 2, 3),
     return df
 
 
+def json_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Sellable products written as JSON lines per company; rows written per company."""
+    out = output or shared_dir(spark, f"json_export/{uuid.uuid4().hex}")
+    return json_sink.json_export(spark, sellable_products(spark, root), out)
+
+
+def report_export(spark: SparkSession, root: str, d1=REPORT_FROM, d2=REPORT_TO,
+                  output: str | None = None) -> DataFrame:
+    """The sales report as one workbook per company and branch; one row per file written."""
+    out = output or shared_dir(spark, f"report_export/{uuid.uuid4().hex}")
+    rep = sales_report(spark, root, d1, d2, write=False)
+    files = workbook_sink.write_workbooks(rep, f"{out}/workbooks")
+    files.write.mode("overwrite").parquet(f"{out}/manifest")
+    return (spark.read.schema(workbook_sink.RESULT_SCHEMA).parquet(f"{out}/manifest")
+            .select("id_empresa", "id_sucursal", "n_rows"))
+
+
+def jdbc_ingest(spark: SparkSession, root: str, url_for=None, properties: dict | None = None,
+                table: str = "transacion_detalle", key: str = "id_detalle_transacion",
+                num_partitions: int = 4, output: str | None = None) -> DataFrame:
+    """Extract ``table`` of every company into one company-partitioned table.
+
+    With ``url_for`` (company -> JDBC URL) the source is each company's database; without it the
+    source is the table's files under ``root``, read per company and key range the same way.
+    """
+    src = Tables(spark, root).__getattr__(table)
+    bounds_df = src.groupBy("id_empresa").agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
+                                              F.count("*").alias("source"))
+    out = output or shared_dir(spark, f"jdbc_ingest/{uuid.uuid4().hex}")
+    if url_for is not None:
+        # Per-company key bounds: one small row per company.
+        bounds = {r["id_empresa"]: (r["lo"] or 0, r["hi"] or 0) for r in bounds_df.collect()}
+        read = extract.jdbc_reader(spark, url_for, table, properties or {})
+        counts = extract.extract_tenant_table(spark, table, sorted(bounds), read, key,
+                                              lambda c: bounds[c], out, num_partitions)
+    else:
+        good, bad = extract.typed(src, table, None)
+        counts = extract.write_extract(spark, table, good, bad, out)
+    extract.check_counts(counts, bounds_df.select("id_empresa", "source"))
+    data = spark.read.schema(TABLES[table]).parquet(f"{out}/data")
+    if table == "transacion_detalle":
+        data = data.select("id_empresa", "id_detalle_transacion", "id_transacion", "id_producto",
+                           "cantidad", "total", "fecha_registro")
+    return data
+
+
+def named_query(spark: SparkSession, root: str, name: str = "daily_branch_sales",
+                d1=REPORT_FROM, d2=REPORT_TO) -> DataFrame:
+    named.register_tables(spark, root, ["transacion_encabezado", "transacion_detalle"])
+    return named.named_query(spark, name, d1=str(d1), d2=str(d2))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "dt", "uuid", "read_stream", "DataFrame", "SparkSession", "F", "Tables", "shared_dir", "scan_tables"}]
+    "dt", "uuid", "read_stream", "TABLES", "json_sink", "workbook_sink", "extract", "named", "DataFrame", "SparkSession", "F", "Tables", "shared_dir", "scan_tables"}]

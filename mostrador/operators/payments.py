@@ -164,3 +164,8 @@ def intent_state(intents: DataFrame, receipts: DataFrame) -> DataFrame:
     return intents.join(done, [CO, "codigo"], "left").select(
         *[F.when(F.col("_settled") & (F.col("es_activo") == 1), F.lit(0)).otherwise(F.col(c))
           .alias(c) if c == "es_activo" else F.col(c) for c in intents.columns])
+
+
+def payment_confirmations(confirmations: DataFrame, ids: DataFrame) -> DataFrame:
+    """All columns of the confirmation rows whose ``id`` is requested."""
+    return confirmations.join(ids.select("id").distinct(), ["id"], "left_semi")
