@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from mostrador.operators.payments import RECEIPT_COLUMNS, gateway_accounts, intent_state, is_approved
 
@@ -33,7 +34,13 @@ RECEIPT_SCHEMA = T.StructType([
 
 
 def read_receipts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RECEIPT_SCHEMA).parquet(path)
+    """Receipts written so far (none before the first batch writes)."""
+    try:
+        return spark.read.schema(RECEIPT_SCHEMA).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], RECEIPT_SCHEMA)
 
 
 def settle_batch(spark: SparkSession, replies: DataFrame, intents: DataFrame, receipts_path: str,
@@ -62,9 +69,6 @@ def run_payment_stream(spark: SparkSession, replies: DataFrame, intents: DataFra
     """Process the available replies (restartable from ``checkpoint``), then write the intent
     snapshot with settled intents inactive to ``<output>/intents``."""
     receipts_path = f"{output}/receipts"
-    # An empty first partition lets later batches read the receipts table before any exists.
-    (spark.createDataFrame([], RECEIPT_SCHEMA).drop("batch").write.mode("overwrite")
-     .parquet(f"{receipts_path}/batch=-1"))
 
     def each(df: DataFrame, batch_id: int) -> None:
         settle_batch(spark, df, intents, receipts_path, batch_id, settings)
