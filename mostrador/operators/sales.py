@@ -47,14 +47,18 @@ def is_sale(header_type: Column | str = "tipoDocumento", void: Column | str = "e
     return t.isin(*SALE_TYPES) & (v == 0)
 
 
-def valid_sales(headers: DataFrame, d1: dt.date | str, d2: dt.date | str) -> DataFrame:
-    """Sale headers registered from ``d1`` 00:00 to before ``d2`` + 1 day 00:00."""
+def valid_sale_in_range(d1: dt.date | str, d2: dt.date | str) -> Column:
+    """Sale header registered from ``d1`` 00:00 to before ``d2`` + 1 day 00:00."""
     a, b = _date(d1), _date(d2)
     start = dt.datetime.combine(a, dt.time())
     end = dt.datetime.combine(b + dt.timedelta(days=1), dt.time())
-    return (headers
-            .where(is_sale() & (F.col("fecha_registro") >= F.lit(start).cast("timestamp_ntz"))
-                   & (F.col("fecha_registro") < F.lit(end).cast("timestamp_ntz")))
+    return (is_sale() & (F.col("fecha_registro") >= F.lit(start).cast("timestamp_ntz"))
+            & (F.col("fecha_registro") < F.lit(end).cast("timestamp_ntz")))
+
+
+def valid_sales(headers: DataFrame, d1: dt.date | str, d2: dt.date | str) -> DataFrame:
+    """Sale headers registered from ``d1`` 00:00 to before ``d2`` + 1 day 00:00."""
+    return (headers.where(valid_sale_in_range(d1, d2))
             .select("id_empresa", "id_transacion", "id_sucursal", "id_cliente", "id_empleado",
                     "tipoDocumento", "fecha_registro", "total_neto"))
 

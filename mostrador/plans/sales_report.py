@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.sales import check_report_range, net_amounts, valid_sales
+from mostrador.operators.sales import check_report_range, net_amounts, valid_sale_in_range
 
 REPORT_COLUMNS = [
     "id_empresa", "id_sucursal", "id_transacion", "id_detalle_transacion", "fecha_registro",
@@ -33,10 +33,9 @@ def sales_report(headers: DataFrame, lines: DataFrame, products: DataFrame,
     Raises ``ValueError`` for a range spanning more than six calendar months.
     """
     a, b = check_report_range(d1, d2)
-    vh = valid_sales(headers, a, b).select("id_empresa", "id_transacion", "id_sucursal",
-                                           "id_cliente")
-    h = vh.join(headers.select("id_empresa", "id_transacion", "n_transacion", "nFactura",
-                               "numeracion", "medio_pago"), ["id_empresa", "id_transacion"])
+    h = headers.where(valid_sale_in_range(a, b)).select(
+        "id_empresa", "id_transacion", "id_sucursal", "id_cliente", "n_transacion", "nFactura",
+        "numeracion", "medio_pago")
     l = lines.select("id_empresa", "id_detalle_transacion", "id_transacion", "id_producto",
                      "id_producto_sucursal", "fecha_registro", "descripcion", "presentacion",
                      "equivalencia", "precio_venta", "json", F.col("cantidad").alias("q"),
