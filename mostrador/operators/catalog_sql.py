@@ -46,7 +46,7 @@ CATEGORY_PATH_SQL = """
 SELECT p.id_empresa, p.id_producto,
        CASE WHEN c.id_categoria IS NULL THEN ''
             WHEN c.id_categoria_padre IS NULL THEN c.nombre_categoria
-            ELSE COALESCE(pc.nombre_categoria, '') END AS category,
+            WHEN pc.id_categoria IS NULL THEN '' ELSE pc.nombre_categoria END AS category,
        CASE WHEN c.id_categoria IS NOT NULL AND c.id_categoria_padre IS NOT NULL
             THEN c.nombre_categoria END AS subcategory
 FROM inv_producto p

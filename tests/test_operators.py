@@ -56,19 +56,24 @@ def test_category_path_missing_parent_and_colliding_companies(spark):
         {"id_empresa": 1, "id_categoria": 1, "nombre_categoria": "Root"},
         {"id_empresa": 1, "id_categoria": 2, "nombre_categoria": "Child", "id_categoria_padre": 1},
         {"id_empresa": 1, "id_categoria": 3, "nombre_categoria": "Orphan", "id_categoria_padre": 99},
-        {"id_empresa": 2, "id_categoria": 1, "nombre_categoria": "Other company"}])
+        {"id_empresa": 2, "id_categoria": 1, "nombre_categoria": "Other company"},
+        {"id_empresa": 2, "id_categoria": 2, "nombre_categoria": None},
+        {"id_empresa": 2, "id_categoria": 3, "nombre_categoria": "Under a nameless parent",
+         "id_categoria_padre": 2}])
     prods = table(spark, "inv_producto", [
         {"id_empresa": 1, "id_producto": 1, "id_categoria": 1},
         {"id_empresa": 1, "id_producto": 2, "id_categoria": 2},
         {"id_empresa": 1, "id_producto": 3, "id_categoria": 3},
         {"id_empresa": 1, "id_producto": 4, "id_categoria": 42},
-        {"id_empresa": 2, "id_producto": 1, "id_categoria": 1}])
+        {"id_empresa": 2, "id_producto": 1, "id_categoria": 1},
+        {"id_empresa": 2, "id_producto": 2, "id_categoria": 3}])
     got = {(r[0], r[1]): (r[2], r[3]) for r in C.category_path(prods, cats).collect()}
     assert got[(1, 1)] == ("Root", None)
     assert got[(1, 2)] == ("Root", "Child")
     assert got[(1, 3)] == ("", "Orphan")
     assert got[(1, 4)] == ("", None)
     assert got[(2, 1)] == ("Other company", None)
+    assert got[(2, 2)] == (None, "Under a nameless parent")
 
 
 def test_presentation_tiers_worked_case(spark):
