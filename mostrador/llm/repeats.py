@@ -35,11 +35,17 @@ def _blocks(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
         yield at, data[at:at + BLOCK + LENGTH - 1]
 
 
-def _settled(rows: list[tuple], columns: list[str], key: list[str]) -> pd.DataFrame:
-    """Rows of one batch by position, with ``again`` where the batch has the same key earlier."""
-    out = pd.DataFrame({c: np.concatenate(x) for c, x in zip(columns, zip(*rows))})
-    out = out.sort_values(["doc_id", "start"], kind="stable")
-    return out.assign(again=out.duplicated(key))
+def _settled(rows: list[tuple]) -> pd.DataFrame:
+    """Rows ``(doc_id, at, a, b)`` from ``(doc_id, start, n, a, b)`` of one batch, by position.
+
+    ``at`` holds the start, the number of positions from there, and in its last bit whether the batch
+    has the same pair ``(a, b)`` earlier. One column instead of three makes the rows a fifth smaller.
+    """
+    doc, start, n, a, b = map(np.concatenate, zip(*rows))
+    out = pd.DataFrame({"doc_id": doc, "at": start << 8 | n << 1, "a": a, "b": b})
+    out = out.sort_values(["doc_id", "at"], kind="stable")
+    out["at"] += out.duplicated(["a", "b"]).astype("int64")
+    return out
 
 
 def _anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,7 +59,7 @@ def _anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((np.full(len(first), doc), first + at, last - first + 1,
                              gram.view(np.int64), around.view(np.int64)))
         if rows:
-            yield _settled(rows, ["doc_id", "start", "n", "a", "b"], ["a", "b"])
+            yield _settled(rows)
 
 
 def _paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,18 +73,19 @@ def _paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 half = Hashes(data).all(HALF).view(np.int64)
                 rows.append((np.full(len(own), doc), own, np.ones(len(own), np.int64), half[own - at], half[own - at + HALF]))
         if rows:
-            yield _settled(rows, ["doc_id", "start", "n", "a", "b"], ["a", "b"])
+            yield _settled(rows)
 
 
-ROWS = "doc_id long, start long, n long, a long, b long, again boolean"
+ROWS = "doc_id long, at long, a long, b long"
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """``rows`` with ``later`` where an earlier position has the same pair ``(a, b)``."""
     # What a batch has settled is dealt out by position instead of meeting its copies again.
-    rows = rows.withColumn("a", F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("a")))
-    same = Window.partitionBy("a", "b").orderBy("doc_id", "start")
-    return rows.repartition("a").withColumn("later", F.col("again") | (F.row_number().over(same) > 1))
+    settled = F.expr("(at & 1) = 1")
+    rows = rows.withColumn("a", F.when(settled, F.xxhash64("doc_id", "at")).otherwise(F.col("a")))
+    same = Window.partitionBy("a", "b").orderBy("doc_id", "at")
+    return rows.repartition("a").withColumn("later", settled | (F.row_number().over(same) > 1))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -88,14 +95,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Spans may overlap. Null texts and those under ``LENGTH`` bytes have none.
     """
     texts, whole = docs.select("doc_id", "text"), Window.partitionBy("a")
+    span = "doc_id", "at >> 8 AS start", "(at >> 1) & 127 AS n"
     first = staged(_ranked(texts.mapInPandas(_anchored, ROWS))
                    .withColumn("mixed", F.min("b").over(whole) != F.max("b").over(whole))
-                   .where("later OR mixed").select("doc_id", "start", "n", "later"), "repeats-anchors")
+                   .where("later OR mixed").selectExpr(*span, "later"), "repeats-anchors")
     open_ = first.where("NOT later").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n")).alias("at")).select(
         "doc_id", F.col("at.start").alias("starts"), F.col("at.n").alias("counts"))
     second = _ranked(texts.join(open_, "doc_id").mapInPandas(_paired, ROWS)).where("later")
-    return first.where("later").select("doc_id", "start", "n").union(second.select("doc_id", "start", "n")).select(
+    return first.where("later").select("doc_id", "start", "n").union(second.selectExpr(*span)).select(
         "doc_id", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("stop"))
 
 

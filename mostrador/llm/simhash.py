@@ -5,15 +5,17 @@ bytes. The index holds every combination of four (position, byte) entries of eac
 fingerprint, so two fingerprints meet exactly when they share the guaranteed minimum of positional
 bytes; pairs that meet are verified by their bit distance.
 
-Copies collapse into one fingerprint before anything is compared. A posting list with two entries
-gives its pair directly, one with up to ``DENSE`` entries is compared in place and returns a
-spanning forest of its links instead of all pairs. Longer lists go through midpoints: fingerprints
-at most 4 bits apart share a value at most 2 bits from both, and such a value has at most 2,081
-fingerprints around it, so the cost per fingerprint stays fixed however large the group is.
+Copies collapse into one fingerprint before anything is compared. The index is sorted, so that each
+posting list lies in one place: a list of up to ``DENSE`` fingerprints is compared there and returns a
+spanning forest of its links instead of all pairs. Longer lists, and those that the border between two
+tasks cuts, go through midpoints: fingerprints at most 4 bits apart share a value at most 2 bits from
+both, and such a value has at most 2,081 fingerprints around it, so the cost per fingerprint stays fixed
+however large the group is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -57,48 +59,74 @@ def fingerprints(text: Column, words: int = WORDS) -> Column:
     return of(text)
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+def _bits(x: np.ndarray) -> np.ndarray:
+    """Number of bits set; signed numbers would be counted by their absolute value."""
+    return np.bitwise_count(x.view(np.uint64))
 
 
-def _smallest_linked(groups: pd.Series) -> pd.Series:
-    """For each fingerprint of a sorted group, the smallest one that links within the group reach."""
-    out = []
-    for f in groups:
-        near = [np.flatnonzero(np.bitwise_count(x ^ f) <= MAX_BITS) for x in f]
-        label = np.arange(len(f))
-        while True:
-            new = np.array([label[i].min() for i in near])
-            new = new[new]
-            if (new == label).all():
-                break
-            label = new
-        out.append(f[label])
-    return pd.Series(out)
+def _smallest_linked(f: np.ndarray) -> np.ndarray:
+    """For each of some sorted fingerprints, the smallest one that links among them reach."""
+    near = [np.flatnonzero(_bits(x ^ f) <= MAX_BITS) for x in f]
+    label = np.arange(len(f))
+    while True:
+        new = np.array([label[i].min() for i in near])
+        new = new[new]
+        if (new == label).all():
+            return f[label]
+        label = new
+
+
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links ``(a, b)`` within the posting lists of sorted rows ``(key, f)``.
+
+    Members of the first and the last list, which may go on in another task, and of lists over
+    ``DENSE`` come out as ``(f, f, key)``.
+    """
+    seen, first, dense = set(), None, None
+    keys, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        keys, prints = np.append(keys, batch["key"]), np.append(prints, batch["f"])
+        first = keys[0] if first is None else first
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        last = starts[-1]
+        if len(keys) - last > DENSE:
+            dense = keys[last]
+        sizes = np.diff(starts)
+        # All lists of two at once, then the longer ones.
+        two = starts[:-1][(sizes == 2) & ~np.isin(keys[starts[:-1]], [first, dense])]
+        a, b = prints[two], prints[two + 1]
+        near = _bits(a ^ b) <= MAX_BITS
+        yield pd.DataFrame({"a": a[near], "b": b[near], "key": None})
+        for i, n in zip(starts[:-1], sizes):
+            if n > 2 and keys[i] not in (first, dense) and n <= DENSE and (f := prints[i:i + n]).tobytes() not in seen:
+                if len(seen) < 10_000:
+                    seen.add(f.tobytes())
+                linked = _smallest_linked(f)
+                yield pd.DataFrame({"a": f, "b": linked, "key": None})[f != linked]
+        aside = np.isin(keys, [k for k in (first, dense) if k is not None])
+        aside |= np.repeat(np.append(sizes, 0) > DENSE, np.append(sizes, len(keys) - last))
+        yield pd.DataFrame({"a": prints[aside], "b": prints[aside], "key": keys[aside]})
+        rest = slice(last, None) if not aside[last] else slice(len(keys), None)
+        keys, prints = keys[rest], prints[rest]
+    yield pd.DataFrame({"a": prints, "b": prints, "key": keys})
 
 
 def _postings(prints: DataFrame) -> DataFrame:
     masks = [sum(0xFF << 8 * p for p in chosen) for chosen in combinations(range(8), SHARED_BYTES)]
     keys = [F.xxhash64(F.lit(i), F.col("f").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)))
             for i, m in enumerate(masks)]
-    return prints.select("f", F.explode(F.array(*keys)).alias("key"))
+    return prints.select(F.explode(F.array(*keys)).alias("key"), "f")
 
 
 def links(prints: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect the distinct fingerprints ``prints(f)`` as their links do."""
-    posted = _postings(prints)
-    lists = staged(posted.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("f").alias("a"), F.max("f").alias("b"),
-        F.bit_xor(F.xxhash64("f")).alias("x")).where("n > 1"), "simhash-lists")
-    pairs = lists.where("n = 2").select("a", "b").distinct().where(_distance("a", "b") <= MAX_BITS)
-    # The same group meets under many keys; one of them is enough.
-    groups = lists.where(f"n BETWEEN 3 AND {DENSE}").groupBy("n", "a", "b", "x").agg(
-        F.min("key").alias("key")).select("key")
-    near = (posted.join(groups, "key").groupBy("key").agg(F.sort_array(F.collect_list("f")).alias("a"))
-            .withColumn("b", F.pandas_udf(_smallest_linked, "array<long>")("a"))
-            .select(F.inline(F.arrays_zip("a", "b"))).where("a != b"))
-    dense = posted.join(lists.where(f"n > {DENSE}").select("key"), "key").select("f").distinct()
-    return pairs.union(near).union(_by_midpoint(dense))
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    posted = _postings(prints.repartition(parts, "f"))
+    found = staged(posted.repartitionByRange(parts, "key", "f").sortWithinPartitions("key", "f")
+                   .mapInPandas(_compared, "a long, b long, key long"), "simhash-links")
+    aside = found.where("key IS NOT NULL").select("key", F.col("a").alias("f"))
+    several = aside.groupBy("key").count().where("count > 1").select("key")
+    return found.where("key IS NULL").select("a", "b").union(_by_midpoint(aside.join(several, "key").select("f").distinct()))
 
 
 def _by_midpoint(prints: DataFrame) -> DataFrame:

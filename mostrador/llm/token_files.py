@@ -31,6 +31,7 @@ END = 2
 REMEMBERED = 1_000_000
 # Byte-level BPE never merges across the start of white space, so such words can be encoded alone.
 _PIECES = re.compile(r"[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
+_WORD = re.compile(r" ?[^ \n\r\t]+")
 _OTHER_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
@@ -42,23 +43,38 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.kind = "H" if self.dtype == "<u2" else "I"
+        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [array(self.kind, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encoded_words(self, words: list[str]) -> list[bytes]:
+        """The same for single words: one text with a word per line is much faster than many texts."""
+        ids = np.frombuffer(self._encoded(["\n".join(words)])[0], self.dtype)
+        ends = np.flatnonzero(ids == self.line)
+        if len(ends) != len(words) - 1:
+            return self._encoded(words)
+        starts = [0, *(ends + 1).tolist()]
+        return [ids[i:j].tobytes() for i, j in zip(starts, [*ends.tolist(), len(ids)])]
+
     def encode(self, text: str) -> bytes:
         if _OTHER_SPACE.search(text):
             return self._encoded([text])[0]
         pieces = _PIECES.findall(text)
-        new = list({p for p in pieces if p not in self.known})
-        if new:
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            new = {p for p, ids in zip(pieces, found) if ids is None}
+            # A word may have one space before it; a line end in front of other white space would join it.
+            words = [p for p in new if _WORD.fullmatch(p)]
+            other = list(new.difference(words))
+            fresh = dict(zip(words, self._encoded_words(words))) | dict(zip(other, self._encoded(other)))
+            found = [fresh[p] if ids is None else ids for p, ids in zip(pieces, found)]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._encoded(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+            self.known.update(fresh)
+        return b"".join(found)
 
 
 @cache
