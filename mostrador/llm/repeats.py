@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from mostrador.llm.anchors import BLOCK, Hashes, anchors
 from mostrador.llm.common import staged, table
@@ -28,9 +29,19 @@ LENGTH = 100
 HALF = LENGTH // 2
 
 
-def _blocks(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
+def _packed(texts: pd.Series) -> pd.Series:
+    """Texts as compressed bytes, half as large in a shuffle as Spark's own compression leaves them."""
+    pack = ZstdCompressor().compress
+    return texts.fillna("").map(lambda t: pack(t.encode("utf-8")))
+
+
+def _unpacked(data: bytes) -> bytes:
+    return ZstdDecompressor().decompress(data)
+
+
+def _blocks(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
     """Stretches of the text's bytes that together hold each run of ``LENGTH`` bytes once."""
-    data = np.frombuffer((text or "").encode("utf-8"), np.uint8)
+    data = np.frombuffer(text, np.uint8)
     for at in range(0, len(data) - LENGTH + 1, BLOCK):
         yield at, data[at:at + BLOCK + LENGTH - 1]
 
@@ -51,8 +62,8 @@ def _settled(rows: list[tuple]) -> pd.DataFrame:
 def _anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc, text in zip(batch["doc_id"], batch["text"]):
-            for at, data in _blocks(text):
+        for doc, text in zip(batch["doc_id"], batch["text"].fillna("")):
+            for at, data in _blocks(text.encode("utf-8")):
                 hashes = Hashes(data)
                 first, last, gram = anchors(hashes, LENGTH, HALF)
                 around = hashes.of(first, last + LENGTH)
@@ -66,9 +77,9 @@ def _paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """First and second half of every stretch that starts at the given positions."""
     for batch in batches:
         rows = []
-        for doc, text, starts, counts in zip(batch["doc_id"], batch["text"], batch["starts"], batch["counts"]):
+        for doc, data, starts, counts in zip(batch["doc_id"], batch["data"], batch["starts"], batch["counts"]):
             places = np.sort(np.repeat(starts, counts) + np.concatenate([np.arange(n) for n in counts]))
-            for at, data in _blocks(text):
+            for at, data in _blocks(_unpacked(data)):
                 own = places[(places >= at) & (places < at + BLOCK)]
                 half = Hashes(data).all(HALF).view(np.int64)
                 rows.append((np.full(len(own), doc), own, np.ones(len(own), np.int64), half[own - at], half[own - at + HALF]))
@@ -88,29 +99,35 @@ def _ranked(rows: DataFrame) -> DataFrame:
     return rows.repartition("a").withColumn("later", settled | (F.row_number().over(same) > 1))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                       F.pandas_udf(_packed, "binary")("text").alias("data"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, stop``: bytes covered by ``LENGTH`` bytes that also start earlier.
 
     Earlier is a smaller ``doc_id``, or a smaller start in the same document; ``doc_id`` must be unique.
     Spans may overlap. Null texts and those under ``LENGTH`` bytes have none.
     """
-    texts, whole = docs.select("doc_id", "text"), Window.partitionBy("a")
+    whole = Window.partitionBy("a")
     span = "doc_id", "at >> 8 AS start", "(at >> 1) & 127 AS n"
-    first = staged(_ranked(texts.mapInPandas(_anchored, ROWS))
+    first = staged(_ranked(docs.select("doc_id", "text").mapInPandas(_anchored, ROWS))
                    .withColumn("mixed", F.min("b").over(whole) != F.max("b").over(whole))
                    .where("later OR mixed").selectExpr(*span, "later"), "repeats-anchors")
     open_ = first.where("NOT later").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n")).alias("at")).select(
         "doc_id", F.col("at.start").alias("starts"), F.col("at.n").alias("counts"))
-    second = _ranked(texts.join(open_, "doc_id").mapInPandas(_paired, ROWS)).where("later")
+    second = _ranked(packed(docs).join(open_, "doc_id").mapInPandas(_paired, ROWS)).where("later")
     return first.where("later").select("doc_id", "start", "n").union(second.selectExpr(*span)).select(
         "doc_id", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("stop"))
 
 
 def _cut(texts: pd.Series, spans: pd.Series, stops: pd.Series) -> pd.DataFrame:
+    """The bytes of each packed text outside its spans, and the number of runs cut out."""
     kept, runs = [], []
     for text, start, stop in zip(texts, spans, stops):
-        data = np.frombuffer((text or "").encode("utf-8"), np.uint8)
+        data = np.frombuffer(_unpacked(text), np.uint8)
         if start is None or not len(start):
             kept.append(data.tobytes())
             runs.append(0)
@@ -124,18 +141,12 @@ def _cut(texts: pd.Series, spans: pd.Series, stops: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"kept": kept, "n_spans": runs})
 
 
-def cut_text(text: Column, starts: Column, stops: Column) -> Column:
-    """``struct(kept, n_spans)``: the text's bytes outside the spans, and the number of runs cut out."""
-    return F.pandas_udf(_cut, "kept binary, n_spans long")(text, starts, stops)
-
-
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, kept, n_spans`` for every row of ``docs``; ``kept`` is the bytes that remain."""
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("at"))
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
-            .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
-                    cut_text(F.col("text"), F.col("at.start"), F.col("at.stop")).alias("cut"))
-            .select("doc_id", "n_bytes", "cut.kept", "cut.n_spans"))
+    cut = F.pandas_udf(_cut, "kept binary, n_spans long")("data", "at.start", "at.stop")
+    return packed(docs).join(spans, "doc_id", "left").select("doc_id", "n_bytes", cut.alias("cut")).select(
+        "doc_id", "n_bytes", "cut.kept", "cut.n_spans")
 
 
 def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:

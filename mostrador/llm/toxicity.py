@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from mostrador.llm.common import table
 
 # At most this many labelled texts of either class are learnt from.
-SAMPLE = 6000
+SAMPLE = 2500
 LANDMARKS = 160
 ROUNDS = 4
 CAUTION = 4
