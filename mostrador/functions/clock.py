@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,8 @@ def weekday_code(local_ts: Column | str) -> Column:
 def minute_of_day(local_ts: Column | str) -> Column:
     c = _col(local_ts)
     return (F.hour(c) * 60 + F.minute(c)).cast("int")
+
+
+def local_literal(time: dt.datetime | dt.date) -> Column:
+    """A zone-less time as it reads. A Python datetime literal would pass through the host's zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

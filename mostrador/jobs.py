@@ -29,7 +29,7 @@ from mostrador.sinks import json_export as json_sink
 from mostrador.sinks import workbook as workbook_sink
 from mostrador.sources import extract
 from mostrador.sources import named_query as named
-from mostrador.sources.tables import Tables, read_stream, tenant_scan as scan_tables
+from mostrador.sources.tables import Tables, read_if_present, read_stream, tenant_scan as scan_tables
 from mostrador.streaming import parking_gate as gate_stream
 from mostrador.streaming import payment_webhook as pay_stream
 
@@ -41,7 +41,7 @@ LOOKBACK_MONTHS = 12
 
 
 def _out(spark: SparkSession, output: str | None, name: str) -> str:
-    return output or shared_dir(spark, name)
+    return output or shared_dir(spark, f"{name}/{uuid.uuid4().hex}")
 
 
 # --- sales -------------------------------------------------------------------------------------
@@ -294,22 +294,20 @@ def active_payment_intents(spark: SparkSession, root: str) -> DataFrame:
     return payment_ops.active_payment_intents(Tables(spark, root).boton_pago_intencion)
 
 
-def reconcile_payments(spark: SparkSession, root: str, output: str | None = None,
-                       receipts: DataFrame | None = None) -> DataFrame:
+def reconcile_payments(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Settle approved payments; writes receipts, the new intent snapshot and counts per company.
 
-    Returns the receipts written by this run. ``receipts`` are those of earlier runs (none by
-    default), so a rerun with them adds no receipt.
+    Receipts are appended to those that ``output`` holds from earlier runs, and a code that has one
+    gets none again. Returns all receipts.
     """
     t = Tables(spark, root)
     out = output or shared_dir(spark, f"reconcile_payments/{uuid.uuid4().hex}")
-    new, snap, counts = payment_ops.reconcile_payments(t.boton_pago_intencion, t.payment_status,
-                                                       receipts)
-    new.write.mode("overwrite").partitionBy("id_empresa").parquet(f"{out}/receipts")
+    stored = read_if_present(spark, pay_stream.RECEIPT_SCHEMA, f"{out}/receipts")
+    new, snap, counts = payment_ops.reconcile_payments(t.boton_pago_intencion, t.payment_status, stored)
+    new.write.mode("append").parquet(f"{out}/receipts")
     snap.write.mode("overwrite").parquet(f"{out}/intents")
     counts.write.mode("overwrite").parquet(f"{out}/settled_counts")
-    return (spark.read.schema(new.schema).parquet(f"{out}/receipts")
-            .select(*payment_ops.RECEIPT_COLUMNS))
+    return spark.read.schema(new.schema).parquet(f"{out}/receipts").select(*payment_ops.RECEIPT_COLUMNS)
 
 
 def payment_webhook_stream(spark: SparkSession, root: str, output: str | None = None,
@@ -388,4 +386,4 @@ def named_query(spark: SparkSession, root: str, name: str = "daily_branch_sales"
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "dt", "uuid", "read_stream", "TABLES", "json_sink", "workbook_sink", "extract", "named", "DataFrame", "SparkSession", "F", "Tables", "shared_dir", "scan_tables"}]
+    "dt", "uuid", "read_if_present", "read_stream", "TABLES", "json_sink", "workbook_sink", "extract", "named", "DataFrame", "SparkSession", "F", "Tables", "shared_dir", "scan_tables"}]

@@ -161,7 +161,7 @@ def price_columns(precio_venta: Column, precio_online: Column, rate_col: Column,
     rate1 = F.when(untaxed, F.lit(0.0)).otherwise(rate0)
     excise1 = F.when(untaxed, F.lit(0.0)).otherwise(excise0)
     stamp1 = F.when(untaxed, F.lit(0.0)).otherwise(stamp0)
-    total0 = net0 + net0 * (rate1 / 100)
+    total0 = net0 * (rate1 / 100 + 1)
     tax_value0 = total0 - net0
     total1 = total0 + excise1 + stamp1
     added = (con_impuestos == 0) & (agregado == 1)

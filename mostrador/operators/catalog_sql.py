@@ -74,7 +74,7 @@ r AS (SELECT *, CASE WHEN untaxed THEN 0 ELSE rate0 END AS rate1,
              CASE WHEN untaxed OR NOT COALESCE(liquor, false) THEN 0 ELSE exc END AS exc1,
              CASE WHEN untaxed OR NOT COALESCE(liquor, false) THEN 0 ELSE stp END AS stp1
       FROM n),
-tt AS (SELECT *, net0 + net0 * (rate1 / 100) AS total0 FROM r)
+tt AS (SELECT *, net0 * (1 + rate1 / 100) AS total0 FROM r)
 SELECT id_empresa, id,
        CASE WHEN added THEN total0 + exc1 + stp1 ELSE net0 END AS unit_price,
        CASE WHEN added THEN 0 ELSE rate1 END AS tax,

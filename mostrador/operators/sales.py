@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.functions.clock import local_literal
 from mostrador.functions.rounding import round_half_away
 
 SALE_TYPES = (1, 9)
@@ -52,8 +53,8 @@ def valid_sale_in_range(d1: dt.date | str, d2: dt.date | str) -> Column:
     a, b = _date(d1), _date(d2)
     start = dt.datetime.combine(a, dt.time())
     end = dt.datetime.combine(b + dt.timedelta(days=1), dt.time())
-    return (is_sale() & (F.col("fecha_registro") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("fecha_registro") < F.lit(end).cast("timestamp_ntz")))
+    return (is_sale() & (F.col("fecha_registro") >= local_literal(start))
+            & (F.col("fecha_registro") < local_literal(end)))
 
 
 def valid_sales(headers: DataFrame, d1: dt.date | str, d2: dt.date | str) -> DataFrame:
@@ -142,11 +143,9 @@ def counting_lines(headers: DataFrame, lines: DataFrame,
     h = headers.where(is_sale()).select("id_empresa", "id_transacion", "id_sucursal")
     l = lines
     if since is not None:
-        l = l.where(F.col("fecha_registro") >= F.lit(dt.datetime.combine(since, dt.time()))
-                    .cast("timestamp_ntz"))
+        l = l.where(F.col("fecha_registro") >= local_literal(since))
     if until is not None:
-        l = l.where(F.col("fecha_registro") < F.lit(dt.datetime.combine(until, dt.time()))
-                    .cast("timestamp_ntz"))
+        l = l.where(F.col("fecha_registro") < local_literal(until))
     l = l.select("id_empresa", "id_transacion", "id_producto", "fecha_registro", "cantidad",
                  "cantidad_develta", "total", "descuento_valor", "es_promocion")
     return (l.join(h, ["id_empresa", "id_transacion"])

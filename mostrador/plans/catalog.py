@@ -202,6 +202,7 @@ def product_catalog(branch_rows: DataFrame, products: DataFrame, categories: Dat
         .alias("configuration_compound_dynamic"),
         F.when(compound, F.coalesce("configuration_compound", F.array().cast(
             docs.schema["configuration_compound"].dataType))).alias("configuration_compound"),
-        F.when(standard & F.col("presentaciones").isNotNull(), F.col("presentations"))
+        F.when(standard & F.try_parse_json("presentaciones").isNotNull(), F.coalesce(
+            "presentations", F.array().cast(docs.schema["presentations"].dataType)))
         .alias("presentations"),
         _json_errors().alias("json_errors"))

@@ -60,42 +60,39 @@ def demand_cache_refresh(spark: SparkSession, series: DataFrame, path: str,
                          as_of: dt.date | str, months: int) -> DataFrame:
     """Store the series of one ``(as_of, months)`` pair, replacing only that pair's partitions.
 
-    The table is partitioned by ``as_of``, ``meses`` and company and written with dynamic partition
+    The table is partitioned by ``as_of`` and ``meses`` and written with dynamic partition
     overwrite: other pairs are untouched and a rerun (or a restart after a failed run) replaces the
-    same partitions, leaving one copy. Returns the stored rows of the pair.
+    same partition whole, so companies that left the series leave no rows. Returns the stored rows of the pair.
     """
     months = check_lookback(months)
     as_of = _as_date(as_of)
     stamped = series.select(F.lit(as_of).alias("as_of"), F.lit(months).alias("meses"),
                             *SERIES_COLUMNS)
     (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of", "meses", "id_empresa").parquet(path))
+     .partitionBy("as_of", "meses").parquet(path))
     stored = (spark.read.schema(stamped.schema).parquet(path)
               .where((F.col("as_of") == F.lit(as_of)) & (F.col("meses") == months)))
     return stored.select("as_of", "meses", *SERIES_COLUMNS)
 
 
 def demand_forecast(series: DataFrame, as_of: dt.date | str, horizon: int = 14,
-                    recent_days: int = 28) -> DataFrame:
-    """Seasonal-naive forecast of daily units for ``horizon`` days from ``as_of``.
+                    half_life: int = 42) -> DataFrame:
+    """Forecast of daily units for ``horizon`` days from ``as_of``, from the whole history.
 
-    For each series, the forecast of a future day is the mean ``y`` of the same weekday over the
-    last ``recent_days`` days of history; a weekday with no history there falls back to the mean
-    of all those days, and a series with no recent history forecasts 0. Every series with at least
-    one day of history gets ``horizon`` rows.
+    A future day gets the mean of its weekday in the series, in which a day counts half as much for
+    every ``half_life`` days that it lies back; a weekday without history gets the mean of all days
+    weighted alike. Every series with at least one day of history gets ``horizon`` rows. One
+    aggregation per series gives all weekdays.
     """
-    if horizon < 1 or recent_days < 1:
-        raise ValueError("horizon and recent_days must be positive")
+    if horizon < 1 or half_life < 1:
+        raise ValueError("horizon and half_life must be positive")
     as_of = _as_date(as_of)
-    recent = series.where(F.col("ds") >= F.date_sub(F.lit(as_of), recent_days))
-    by_dow = recent.groupBy(*SERIES_KEY, F.dayofweek("ds").alias("dow")).agg(
-        F.avg("y").alias("dow_mean"))
-    level = recent.groupBy(*SERIES_KEY).agg(F.avg("y").alias("level"))
-    keys = series.select(*SERIES_KEY).distinct()
-    future = keys.select(*SERIES_KEY, F.explode(F.sequence(
-        F.lit(as_of), F.date_add(F.lit(as_of), horizon - 1))).alias("ds"))
-    return (future.withColumn("dow", F.dayofweek("ds"))
-            .join(by_dow, SERIES_KEY + ["dow"], "left")
-            .join(level, SERIES_KEY, "left")
-            .select(*SERIES_KEY, "ds",
-                    F.round(F.coalesce("dow_mean", "level", F.lit(0.0)), 4).alias("yhat")))
+    weight = F.pow(F.lit(0.5), F.date_diff(F.lit(as_of), "ds") / half_life)
+    past = series.where(F.col("ds") < F.lit(as_of)).withColumn("w", weight)
+    mean = lambda only: F.sum(F.when(only, F.col("w") * F.col("y"))) / F.sum(F.when(only, F.col("w")))
+    level = past.groupBy(*SERIES_KEY).agg(mean(F.lit(True)).alias("level"), F.array(
+        *(mean(F.dayofweek("ds") == d) for d in range(1, 8))).alias("days"))
+    future = level.withColumn("ds", F.explode(F.sequence(
+        F.lit(as_of), F.date_add(F.lit(as_of), horizon - 1))))
+    return future.select(*SERIES_KEY, "ds", F.round(F.coalesce(
+        F.element_at("days", F.dayofweek("ds")), "level", F.lit(0.0)), 4).alias("yhat"))

@@ -94,7 +94,79 @@ GATE_EVENTS = _struct(
     ("plate", S), ("doorway", S), ("kind", S), ("id_transacion", L),
 )
 
+EMPRESAS = _struct(
+    ("id_empresa", L),
+    ("nombre_empresa", S),
+    ("nit_empresa", S),
+    ("alias", S),
+    ("es_activo", I),
+    ("es_multi_empresa", I),
+    ("id_empresa_padre", L),
+    ("id_sucursal", L),
+    ("id_imagen", L),
+    ("ciudad", S),
+    ("departamento", S),
+    ("pais", S),
+    ("id_sector_empresa", I),
+    ("imagenes", T.ArrayType(_struct(("id_imagen", L), ("id_sucursal", L), ("nombre", S),
+         ("formato", S)))),
+    ("saldos_fe", T.ArrayType(_struct(("id", L), ("cantidad_documentos", L), ("ultima_compra",
+         TS)))),
+    ("intentos_pago", T.ArrayType(_struct(("fecha_registro", TS), ("id_transaccion", L)))),
+    ("planes", T.ArrayType(_struct(("id_plan_empresa", L), ("es_activo", I), ("fecha_vencimiento",
+         TS)))),
+    ("aplicaciones", T.ArrayType(_struct(("id_aplicacion", I), ("id_servidor", L), ("ip", S),
+         ("puerto", I), ("es_proxy", I), ("nombreBaseDatos", S), ("fecha_vencimiento", TS)))),
+    ("eventos", T.ArrayType(_struct(("id_sucursal", L), ("slug", S)))),
+    ("tiendas", T.ArrayType(_struct(("id_sucursal", L), ("alias_tienda", S), ("id_sucursal_externa",
+         L)))),
+    ("columnas_creadas", T.ArrayType(_struct(("nombre_tabla", S), ("nombre_columna", S),
+         ("id_aplicacion", I)))),
+)
+
+ADM_EMPLEADOS = _struct(
+    ("id_empresa", L),
+    ("id_empleado", L),
+    ("nombre_empleado", S),
+    ("id_usuario_portal", L),
+    ("es_activo", I),
+    ("permisos", T.ArrayType(_struct(("id_lista_permisos", I), ("es_activo", I)))),
+    ("consecutivos", T.ArrayType(_struct(("id_consecutivo", L), ("es_activo", I)))),
+)
+
+ADM_CONSECUTIVOS = _struct(
+    ("id_empresa", L),
+    ("id_consecutivo", L),
+    ("id_sucursal", L),
+    ("nombre_consecutivo", S),
+    ("prefijo", S),
+    ("resolucion", S),
+    ("es_activo", I),
+    ("es_contingencia", I),
+    ("tipo_consecutivo", I),
+    ("es_factura_electronica", I),
+    ("fecha_vencimiento", TS),
+    ("finaliza", L),
+    ("numero", L),
+)
+
+TRANSACION_ENCABEZADO_EXT = _struct(
+    ("id_empresa", L),
+    ("id_transacion", L),
+    ("es_conciliado", I),
+    ("id_conciliacio_pago", L),
+    ("numero_mesa", I),
+    ("pago_realizado", I),
+    ("id_tag", L),
+    ("nombre_tag", S),
+    ("tag_activa", I),
+)
+
 TABLES: dict[str, T.StructType] = {
+    "empresas": EMPRESAS,
+    "adm_empleados": ADM_EMPLEADOS,
+    "adm_consecutivos": ADM_CONSECUTIVOS,
+    "transacion_encabezado_ext": TRANSACION_ENCABEZADO_EXT,
     "adm_sucursal": ADM_SUCURSAL,
     "adm_impuestos": ADM_IMPUESTOS,
     "inv_categoria": INV_CATEGORIA,

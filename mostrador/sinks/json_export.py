@@ -14,8 +14,10 @@ def json_export(spark: SparkSession, df: DataFrame, path: str,
     Returns the rows written per partition value, counted by reading the files back with the
     input schema (so the count also proves the files parse).
     """
-    df.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(partition_by) \
-        .json(path)
+    # Partitioning takes its column out of the objects, so a copy of it names the folders.
+    folder = f"{partition_by}_folder"
+    (df.withColumn(folder, F.col(partition_by)).write.mode("overwrite")
+     .option("ignoreNullFields", "false").partitionBy(folder).json(path))
     back = spark.read.schema(df.schema).json(path)
     return back.groupBy(partition_by).agg(F.count("*").alias("n_rows"))
 

@@ -10,6 +10,7 @@ and renamed, so a retried task replaces its own files. Groups without rows get n
 from __future__ import annotations
 
 import math
+import re
 import os
 import zipfile
 from collections.abc import Iterator
@@ -49,6 +50,10 @@ def _col_name(i: int) -> str:
     return s
 
 
+# Control characters that XML, and so a workbook, can't hold.
+_UNPRINTABLE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+
+
 def _cell(ref: str, v) -> str:
     if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
         return ""
@@ -58,7 +63,7 @@ def _cell(ref: str, v) -> str:
         if isinstance(v, float) and math.isinf(v):
             return f'<c r="{ref}" t="inlineStr"><is><t>{v}</t></is></c>'
         return f'<c r="{ref}"><v>{v}</v></c>'
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(v))}</t></is></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(_UNPRINTABLE.sub("", str(v)))}</t></is></c>'
 
 
 class _Workbook:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mostrador.schemas import TABLES
 
@@ -52,6 +54,16 @@ class Tables:
         raise AttributeError(name)
 
 
+def read_if_present(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """The table at ``path``, or no rows while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
     """A table as a file stream with its declared schema.

@@ -47,10 +47,6 @@ DECISION_SCHEMA = T.StructType([
 STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
 DECISION_COLUMNS = ["event_id", "id_empresa", "id_sucursal", "plate", "decision", "open_barrier",
                     "external_id"]
-# Retried deliveries are recognised while their event time is within this many seconds of the
-# plate's latest applied event.
-DEDUP_RETENTION_SECONDS = 7 * 24 * 3600
-
 
 def _ts(x) -> pd.Timestamp | None:
     return None if x is None or pd.isna(x) else pd.Timestamp(x)
@@ -61,22 +57,23 @@ def _apply_events(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
     if state.exists:
         st = json.loads(state.get[0])
     else:
-        st = {"last_ts": None, "open": {}, "last": None, "seen": {}}
+        st = {"last_ts": None, "open": {}, "last": None, "seen": []}
     last_ts = _ts(st["last_ts"])
     opened: dict[str, dict] = st["open"]
-    seen: dict[str, str] = st["seen"]
+    # Every event id counts once, however late it is delivered again.
+    seen = set(st["seen"])
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("event_id", kind="stable")
     out = []
     for r in pdf.itertuples(index=False):
         eid = int(r.event_id)
-        if str(eid) in seen:
+        if eid in seen:
             continue
         ts = pd.Timestamp(r.ts)
         br = int(r.id_sucursal)
         row = {"event_id": eid, "id_empresa": co, "id_sucursal": br, "plate": plate, "ts": ts,
                "decision": None, "open_barrier": None, "external_id": None, "session_id": None,
                "session_branch": None, "entry_ts": None, "exit_ts": None, "invoice": None}
-        seen[str(eid)] = ts.isoformat()
+        seen.add(eid)
         if last_ts is not None and ts < last_ts:
             row["decision"] = "late"
             out.append(row)
@@ -124,10 +121,7 @@ def _apply_events(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
         else:
             row["decision"] = "ignored"
         out.append(row)
-    if last_ts is not None:
-        horizon = last_ts - pd.Timedelta(seconds=DEDUP_RETENTION_SECONDS)
-        seen = {k: v for k, v in seen.items() if pd.Timestamp(v) >= horizon}
-    st.update(last_ts=None if last_ts is None else last_ts.isoformat(), open=opened, seen=seen)
+    st.update(last_ts=None if last_ts is None else last_ts.isoformat(), open=opened, seen=sorted(seen))
     state.update((json.dumps(st),))
     if out:
         yield pd.DataFrame(out, columns=DECISION_SCHEMA.fieldNames())
@@ -157,7 +151,7 @@ def run_gate_stream(spark: SparkSession, events: DataFrame, branches: DataFrame,
     """Run the stream until the available input is processed (restartable from ``checkpoint``).
 
     Writes ``<output>/decisions`` (the decision log) and ``<output>/sessions`` (one row per session
-    change; the current session table is the latest change per session).
+    change), then ``<output>/session_table``, the latest state of every session.
     """
     decisions = gate_decisions(events, branches)
 
@@ -174,6 +168,7 @@ def run_gate_stream(spark: SparkSession, events: DataFrame, branches: DataFrame,
     q = (decisions.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    session_table(spark, output).write.mode("overwrite").parquet(f"{output}/session_table")
 
 
 def read_decisions(spark: SparkSession, output: str) -> DataFrame:
@@ -187,5 +182,5 @@ def session_table(spark: SparkSession, output: str) -> DataFrame:
     log = spark.read.parquet(f"{output}/sessions")
     return (log.groupBy(CO, "session_id")
             .agg(F.max_by(F.struct("plate", "session_branch", "entry_ts", "exit_ts", "invoice"),
-                          "event_id").alias("s"))
+                          F.struct("batch", "event_id")).alias("s"))
             .select(CO, "session_id", "s.*"))

@@ -1,14 +1,13 @@
 """Payment webhook stream: settle payment-link intents as gateway replies arrive.
 
-Each reply names ``(id_empresa, codigo)`` and carries the gateway's answer at that moment; its
-body is never trusted beyond that answer. Every micro-batch keeps, per code, the earliest
-approved reply of the batch (by reply time, then arrival order), joins it to the intents that
-are active in the snapshot (stream-static join) and anti-joins the receipts written by earlier
-batches, so a code is settled once. Pending or declined replies leave no trace, so a later
-approval still settles.
+Each reply names ``(id_empresa, codigo)`` and carries the gateway's answer at that moment; its body is
+never trusted beyond that answer. Every micro-batch joins its approved replies to the active intents and
+appends, per code, the earliest as a candidate receipt. The receipt of a code is its earliest candidate
+by reply time, then arrival, so it doesn't depend on how replies fall into batches. Pending or declined
+replies leave no trace, so a later approval still settles.
 
-Receipts are written to ``receipts/batch=<id>`` with overwrite and earlier receipts are read
-with ``batch < id``: a batch replayed after a failure rewrites exactly its own receipts.
+Candidates are written to ``receipts/batch=<id>`` with overwrite: a batch replayed after a failure
+rewrites exactly its own.
 """
 
 from __future__ import annotations
@@ -16,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from mostrador.operators.payments import RECEIPT_COLUMNS, gateway_accounts, intent_state, is_approved
+from mostrador.sources.tables import read_if_present
 
 CO = "id_empresa"
 
@@ -29,37 +28,35 @@ RECEIPT_SCHEMA = T.StructType([
     T.StructField("bank_id", T.LongType()), T.StructField("payment_medium_id", T.LongType()),
     T.StructField("cost_center_id", T.LongType()), T.StructField("employee_id", T.LongType()),
     T.StructField("amount", T.DoubleType()), T.StructField("x_gtm", T.StringType()),
-    T.StructField("gateway", T.StringType()), T.StructField("batch", T.LongType()),
+    T.StructField("gateway", T.StringType()),
 ])
+CANDIDATE_SCHEMA = T.StructType([*RECEIPT_SCHEMA.fields, T.StructField("ts", T.TimestampNTZType()),
+                                 T.StructField("batch", T.LongType())])
 
 
 def read_receipts(spark: SparkSession, path: str) -> DataFrame:
-    """Receipts written so far (none before the first batch writes)."""
-    try:
-        return spark.read.schema(RECEIPT_SCHEMA).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], RECEIPT_SCHEMA)
+    """One receipt per code from the candidates written so far."""
+    found = read_if_present(spark, CANDIDATE_SCHEMA, path)
+    rest = [c for c in RECEIPT_COLUMNS if c not in (CO, "codigo")]
+    return (found.groupBy(CO, "codigo")
+            .agg(F.min_by(F.struct(*rest), F.struct("ts", "batch")).alias("r"))
+            .select(CO, "codigo", "r.*"))
 
 
 def settle_batch(spark: SparkSession, replies: DataFrame, intents: DataFrame, receipts_path: str,
                  batch_id: int, settings: DataFrame | None = None) -> None:
-    """Write the receipts one micro-batch settles."""
+    """Write the candidate receipts of one micro-batch."""
     seq = F.monotonically_increasing_id()
     first = (replies.withColumn("_seq", seq).where(is_approved())
              .groupBy(CO, "codigo")
-             .agg(F.min_by(F.struct("transaction_id", "id", "amount", "gateway"),
+             .agg(F.min_by(F.struct("transaction_id", "id", "amount", "gateway", "ts"),
                            F.struct("ts", "_seq")).alias("r"))
              .select(CO, "codigo", "r.*"))
     active = intents.where(F.col("es_activo") == 1).select(
         CO, "codigo", "id_sucursal", F.col("id_transaccion").alias("id_transacion_erp"), "x_gtm")
-    earlier = read_receipts(spark, receipts_path).where(F.col("batch") < batch_id) \
-        .select(CO, "codigo")
     new = (active.join(first, [CO, "codigo"])
-           .withColumn("amount", F.col("amount").cast("double"))
-           .join(earlier, [CO, "codigo"], "left_anti"))
-    out = gateway_accounts(new, settings).select(*RECEIPT_COLUMNS)
+           .withColumn("amount", F.col("amount").cast("double")))
+    out = gateway_accounts(new, settings).select(*RECEIPT_COLUMNS, "ts")
     out.write.mode("overwrite").parquet(f"{receipts_path}/batch={batch_id}")
 
 
