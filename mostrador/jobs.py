@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from mostrador.operators import backoffice as backoffice_ops
 from mostrador.operators import catalog as catalog_ops
+from mostrador.operators import companies as company_ops
+from mostrador.operators import control as control_ops
 from mostrador.operators import parking as parking_ops
 from mostrador.operators import payments as payment_ops
 from mostrador.operators import demand as demand_ops
@@ -249,6 +251,102 @@ def round_to_step(spark: SparkSession, root: str, digits: int = 1, is_decimal: b
                                         is_decimal, places)
 
 
+# --- companies and control tables --------------------------------------------------------------
+
+def active_companies(spark: SparkSession, root: str) -> DataFrame:
+    return company_ops.active_companies(Tables(spark, root).empresas)
+
+
+def company_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return company_ops.company_profile(t.empresas, t.adm_sucursal)
+
+
+def branch_company(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return company_ops.branch_company(t.empresas, t.adm_sucursal)
+
+
+def branch_currency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return company_ops.branch_currency(t.empresas, t.adm_sucursal)
+
+
+def company_family(spark: SparkSession, root: str) -> DataFrame:
+    return company_ops.company_family(Tables(spark, root).empresas)
+
+
+def company_logo(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return control_ops.company_logo(t.empresas, t.adm_sucursal)
+
+
+def store_urls(spark: SparkSession, root: str, base_url: str = control_ops.STORE_URL) -> DataFrame:
+    return control_ops.store_urls(Tables(spark, root).empresas, base_url)
+
+
+def einvoice_balance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return control_ops.einvoice_balance(t.empresas, t.adm_sucursal)
+
+
+def recent_activation_attempts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return control_ops.recent_activation_attempts(t.empresas, t.adm_sucursal, as_of)
+
+
+def grant_plan_grace(spark: SparkSession, root: str, payments: DataFrame,
+                     now: dt.datetime = dt.datetime.combine(AS_OF, dt.time()),
+                     output: str | None = None) -> DataFrame:
+    """Write the companies with their days of grace; return what each paying company got."""
+    out = _out(spark, output, "grant_plan_grace")
+    new, results = control_ops.grant_plan_grace(Tables(spark, root).empresas, payments, now)
+    new.write.mode("overwrite").parquet(f"{out}/empresas")
+    return results
+
+
+def active_event_flag(spark: SparkSession, root: str, text: str = "order") -> DataFrame:
+    t = Tables(spark, root)
+    return control_ops.active_event_flag(t.empresas, t.adm_sucursal, text)
+
+
+def tenant_directory(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return control_ops.tenant_directory(t.empresas, t.adm_sucursal)
+
+
+def active_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return control_ops.active_sequences(Tables(spark, root).adm_consecutivos)
+
+
+def employee_sequences(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return control_ops.employee_sequences(t.adm_empleados, t.adm_consecutivos, t.adm_sucursal)
+
+
+def permission_check(spark: SparkSession, root: str,
+                     permission: int = control_ops.SEQUENCE_PERMISSION) -> DataFrame:
+    t = Tables(spark, root)
+    return control_ops.permission_check(t.adm_empleados, t.transacion_encabezado, permission)
+
+
+def transaction_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return control_ops.transaction_by_tag(t.transacion_encabezado_ext, t.transacion_encabezado,
+                                          t.adm_cliente)
+
+
+def backfill_columns(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the filled header extensions and the extended ledger; return the extensions."""
+    t = Tables(spark, root)
+    out = _out(spark, output, "backfill_columns")
+    ledger = control_ops.column_ledger(t.empresas)
+    filled, added = control_ops.backfill_columns(t.transacion_encabezado_ext, ledger)
+    filled.write.mode("overwrite").parquet(f"{out}/transacion_encabezado_ext")
+    ledger.unionByName(added).write.mode("overwrite").parquet(f"{out}/columnas_creadas")
+    return spark.read.schema(filled.schema).parquet(f"{out}/transacion_encabezado_ext")
+
+
 # --- parking -----------------------------------------------------------------------------------
 
 def classify_plates(spark: SparkSession, root: str) -> DataFrame:

@@ -31,16 +31,15 @@ def _children(companies: DataFrame, active_only: bool = True) -> DataFrame:
 
 
 def company_profile(companies: DataFrame, branches: DataFrame) -> DataFrame:
-    """Profile shown for each company and branch: a multi-company root's child registered for the
-    branch replaces it when the child has a non-blank name and tax id."""
+    """Profile shown for each company and branch: a multi-company root's first child registered for
+    the branch replaces it when that child has a non-blank name and tax id."""
     keys = branches.select(CO, "id_sucursal").distinct()
     root = companies.select(CO, "es_multi_empresa", *PROFILE)
     kid = (_children(companies, active_only=False)
-           .where(~_blank("nombre_empresa") & ~_blank("nit_empresa"))
            .groupBy(F.col("id_empresa_padre").alias(CO), "id_sucursal")
            .agg(F.min_by(F.struct(F.col(CO).alias("id_hija"), *PROFILE), CO).alias("k")))
     j = keys.join(root, CO).join(kid, [CO, "id_sucursal"], "left")
-    use = (F.col("es_multi_empresa") == 1) & F.col("k").isNotNull()
+    use = (F.col("es_multi_empresa") == 1) & ~_blank("k.nombre_empresa") & ~_blank("k.nit_empresa")
     return j.select(CO, "id_sucursal",
                     F.when(use, F.col("k.id_hija")).otherwise(F.col(CO)).alias("id_empresa_perfil"),
                     *[F.when(use, F.col(f"k.{c}")).otherwise(F.col(c)).alias(c) for c in PROFILE])
