@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mostrador.functions import jsonfields as J
 from mostrador.functions.rounding import round_money, round_quantity
 from mostrador.functions.text import leading_int, lenient_number
+from mostrador.session import staged
 
 CO = "id_empresa"
 PAGE_SIZE = 50_000
@@ -68,12 +69,12 @@ def catalog_join(base: DataFrame) -> DataFrame:
                        "identificacion_proveedor")
 
 
-def _offered(branch_active: str = "es_activo") -> Column:
+def offered(branch_active: str = "es_activo") -> Column:
     return ((F.col(branch_active) == 1) & (F.col("mostrar_tienda_linea") == 1)
             & F.col("id_padre").isNull())
 
 
-def _named() -> Column:
+def named() -> Column:
     return F.col("nombre").isNotNull() & (F.length("nombre") > 3)
 
 
@@ -83,13 +84,13 @@ def sellable_products(products: DataFrame, branch_rows: DataFrame) -> DataFrame:
                         "id_padre")
     b = branch_rows.select(CO, "id", "id_producto", "id_sucursal", "es_activo")
     return (b.join(p, [CO, "id_producto"])
-            .where((F.col("es_ingrediente") == 0) & _offered() & _named())
+            .where((F.col("es_ingrediente") == 0) & offered() & named())
             .select(CO, "id_sucursal", "id_producto", "id", "nombre"))
 
 
 def component_products(base: DataFrame) -> DataFrame:
     """Base rows a compound may reference: active, shown online and parentless."""
-    return base.where(_offered()).select(CO, "id_sucursal", "id_producto", "id")
+    return base.where(offered()).select(CO, "id_sucursal", "id_producto", "id")
 
 
 def catalog_page(base: DataFrame, page_size: int = PAGE_SIZE, bucket_ids: int = 4096
@@ -100,11 +101,11 @@ def catalog_page(base: DataFrame, page_size: int = PAGE_SIZE, bucket_ids: int =
     computed without one window over a whole branch (a branch may hold a large share of rows):
     product ids are grouped into ranges of ``bucket_ids``; row counts per range are pre-aggregated,
     turned into per-range offsets with a window over the (much smaller) range table, and each row
-    is ranked only within its range.
+    is ranked only within its range. The candidates' keys are written first, so ``base`` is joined once.
     """
-    cand = base.where((F.col("es_ingrediente") == 0) & _offered()).select(
+    cand = base.where((F.col("es_ingrediente") == 0) & offered()).select(
         CO, "id_sucursal", "id_producto", "id", "nombre")
-    cand = cand.withColumn("bucket", F.floor(F.col("id_producto") / bucket_ids))
+    cand = staged(cand.withColumn("bucket", F.floor(F.col("id_producto") / bucket_ids)), "catalog-page")
     counts = cand.groupBy(CO, "id_sucursal", "bucket").agg(F.count("*").alias("n"))
     w_off = (Window.partitionBy(CO, "id_sucursal").orderBy("bucket")
              .rowsBetween(Window.unboundedPreceding, -1))
@@ -114,7 +115,7 @@ def catalog_page(base: DataFrame, page_size: int = PAGE_SIZE, bucket_ids: int =
               .join(offsets.select(CO, "id_sucursal", "bucket", "offset"),
                     [CO, "id_sucursal", "bucket"]))
     number = F.col("offset") + F.col("pos")
-    return (ranked.where(_named())
+    return (ranked.where(named())
             .select(CO, "id_sucursal", "id_producto", "id",
                     F.floor(number / page_size).cast("int").alias("page")))
 

@@ -82,8 +82,13 @@ def _number(df: DataFrame, start_after: int, range_size: int = 1 << 16) -> DataF
     """Consecutive ids after ``start_after`` in (company, transaction) order."""
     df = df.withColumn("_rng", F.floor(F.col("id_transaccion") / range_size))
     counts = df.groupBy(CO, "_rng").agg(F.count("*").alias("_n"))
-    w = Window.orderBy(CO, "_rng").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    # Only the companies, one row each, are numbered in a single task.
+    every = Window.orderBy(CO).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy(CO).agg(F.sum("_n").alias("_all")).select(
+        CO, F.coalesce(F.sum("_all").over(every), F.lit(0)).alias("_start"))
+    w = Window.partitionBy(CO).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).join(starts, CO).withColumn(
+        "_off", F.col("_start") + F.col("_before"))
     w_in = Window.partitionBy(CO, "_rng").orderBy("id_transaccion")
     return (df.withColumn("_pos", F.row_number().over(w_in))
             .join(offsets.select(CO, "_rng", "_off"), [CO, "_rng"])

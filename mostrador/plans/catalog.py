@@ -4,7 +4,7 @@ The flat pieces come from the catalog operators and are assembled with joins and
 ``collect_list``s:
 
 * a *leaf* document per component row (branch row with product, category, tax, brand, supplier,
-  prices, taxes, stock, codes, category path and image), computed once and joined back both as the
+  prices, taxes, stock, codes, category path and image), written once and read both as the
   top-level document and as the product inside options and ingredients;
 * option groups (``configuration_compound_dynamic``) from the option JSON, options in JSON order;
 * ingredients (``configuration_compound``) from the compound configuration table, by row id;
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from mostrador.functions.rounding import round_money, round_quantity
 from mostrador.functions.text import lenient_number
 from mostrador.operators import catalog as C
+from mostrador.session import staged
 
 CO = "id_empresa"
 
@@ -80,7 +81,7 @@ def leaf_documents(base: DataFrame, branches: DataFrame, products: DataFrame,
                         "vender_impuestos_agregado", "activar_venta_compra_licores",
                         "vender_ip_estampilla")
     paths = C.category_path(products, categories)
-    rows = (C.component_products(base).select(CO, "id").join(base, [CO, "id"])
+    rows = (base.where(C.offered())
             .join(s, [CO, "id_sucursal"], "left")
             .join(paths, [CO, "id_producto"], "left"))
     if images is not None:
@@ -128,9 +129,9 @@ def option_groups(products: DataFrame, sellable: DataFrame, leaves: DataFrame) -
 
 
 def ingredients(compound_config: DataFrame, products: DataFrame, branch_rows: DataFrame,
-                components: DataFrame, leaves: DataFrame) -> DataFrame:
+                leaves: DataFrame) -> DataFrame:
     """``configuration_compound`` per compound row: ingredients by config row id."""
-    bom = C.bill_of_materials(compound_config, products, branch_rows, components)
+    bom = C.bill_of_materials(compound_config, products, branch_rows, leaves)
     one = _one_leaf_per_product(leaves).withColumnRenamed("id_producto", "id_ingrediente")
     j = bom.join(one, [CO, "id_sucursal", "id_ingrediente"], "left")
     item = F.struct(F.col("id_config"), F.struct(
@@ -178,16 +179,15 @@ def product_catalog(branch_rows: DataFrame, products: DataFrame, categories: Dat
     ``json_errors`` instead of failing the run.
     """
     base = C.catalog_base(branch_rows, products, categories, taxes, brands, parties)
-    leaves = leaf_documents(base, branches, products, categories, images, catalog_name)
-    sellable = leaves.where((F.col("es_ingrediente") == 0) & C._named())
-    comps = C.component_products(base)
+    leaves = staged(leaf_documents(base, branches, products, categories, images, catalog_name), "catalog-leaves")
+    sellable = leaves.where((F.col("es_ingrediente") == 0) & C.named())
     groups = option_groups(products, sellable, leaves)
     key = [CO, "id_sucursal", "id_producto"]
     docs = sellable.join(groups, key, "left").join(presentations(products), [CO, "id_producto"],
                                                    "left")
     if compound_config is None:
         compound_config = products.sparkSession.createDataFrame([], COMPOUND_CONFIG_SCHEMA)
-    docs = docs.join(ingredients(compound_config, products, branch_rows, comps, leaves), key,
+    docs = docs.join(ingredients(compound_config, products, branch_rows, leaves), key,
                      "left")
     compound = (F.col("id_tipo_producto") == 2) & F.col("configuracion_dinamica").isNotNull()
     standard = ~F.coalesce(compound, F.lit(False))

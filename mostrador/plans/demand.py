@@ -53,7 +53,7 @@ def demand_series(branch_rows: DataFrame, headers: DataFrame, lines: DataFrame,
 
 def write_series(series: DataFrame, path: str) -> None:
     """Write series partitioned by company."""
-    series.write.mode("overwrite").partitionBy("id_empresa").parquet(path)
+    series.hint("rebalance", "id_empresa").write.mode("overwrite").partitionBy("id_empresa").parquet(path)
 
 
 def demand_cache_refresh(spark: SparkSession, series: DataFrame, path: str,

@@ -68,5 +68,8 @@ def sales_report(headers: DataFrame, lines: DataFrame, products: DataFrame,
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write the report as Parquet partitioned by company and branch."""
-    report.write.mode("overwrite").partitionBy("id_empresa", "id_sucursal").parquet(path)
+    """Write the report as Parquet partitioned by company and branch.
+
+    Rebalancing gathers a branch's rows in few tasks, and so in few files, and splits large branches.
+    """
+    report.hint("rebalance", "id_empresa", "id_sucursal").write.mode("overwrite").partitionBy("id_empresa", "id_sucursal").parquet(path)

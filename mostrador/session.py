@@ -10,8 +10,9 @@ real shuffle statistics), and falls back to a sort-merge join above it.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; cluster launchers may override the sizes.
 DEFAULT_CONF = {
@@ -50,11 +51,14 @@ def build_session(master: str | None = None, app_name: str = "mostrador",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the launcher sets it to shared storage and it is used as is. Only when it is unset
-    (a local test session) is a fresh local folder created for it.
+    On a cluster the launcher must set it to storage that every executor reaches. Where it is unset, a
+    session in one process gets a fresh local folder, and a cluster session an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="mostrador-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
@@ -65,3 +69,14 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for jobs that cut lineage by writing a table."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage with a table that survives lost executors and is computed once.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import math
 import re
-import os
+import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -67,11 +68,13 @@ def _cell(ref: str, v) -> str:
 
 
 class _Workbook:
-    def __init__(self, path: str, columns: list[str]):
+    def __init__(self, store: fs.FileSystem, path: str, columns: list[str]):
+        self.store = store
         self.path = path
-        self.tmp = path + ".tmp"
+        self.tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         self.columns = columns
-        self.zip = zipfile.ZipFile(self.tmp, "w", zipfile.ZIP_DEFLATED)
+        self.file = store.open_output_stream(self.tmp)
+        self.zip = zipfile.ZipFile(self.file, "w", zipfile.ZIP_DEFLATED)
         self.sheets = 0
         self.rows_in_sheet = 0
         self.total = 0
@@ -123,7 +126,8 @@ class _Workbook:
                           'xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                           f'{rels}</Relationships>')
         self.zip.close()
-        os.replace(self.tmp, self.path)
+        self.file.close()
+        self.store.move(self.tmp, self.path)
 
 
 RESULT_SCHEMA = T.StructType([
@@ -133,18 +137,26 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system of a folder and the folder's path in it."""
+    if folder.startswith("file:"):
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def write_workbooks(report: DataFrame, folder: str, keys: tuple[str, str] = ("id_empresa",
                                                                            "id_sucursal"),
                     order_by: tuple[str, ...] = ("id_detalle_transacion",)) -> DataFrame:
     """One workbook per (company, branch) under ``folder``; returns one row per file written.
 
-    ``folder`` must be reachable from every executor (a shared mount on a cluster).
+    ``folder`` is a path or address (``hdfs://``, ``s3://``) that every executor reaches.
     """
     columns = report.columns
     k1, k2 = keys
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(folder, exist_ok=True)
+        store, base = file_system(folder)
+        store.create_dir(base)
         current, wb, done = None, None, []
 
         def finish():
@@ -160,7 +172,7 @@ def write_workbooks(report: DataFrame, folder: str, keys: tuple[str, str] = ("id
                 if key != current:
                     finish()
                     current = key
-                    wb = _Workbook(os.path.join(folder, f"ventas_{key[0]}_{key[1]}.xlsx"), columns)
+                    wb = _Workbook(store, f"{base}/ventas_{key[0]}_{key[1]}.xlsx", columns)
                 wb.add(row)
         finish()
         yield pd.DataFrame(done, columns=RESULT_SCHEMA.fieldNames())

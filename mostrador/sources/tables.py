@@ -64,20 +64,18 @@ def read_if_present(spark: SparkSession, schema: StructType, path: str) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
-                ) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 256) -> DataFrame:
     """A table as a file stream with its declared schema.
 
     A table stored as a folder of part files is streamed as that folder (new files become new
     micro-batches). A table stored as one file is streamed from its parent folder with a file-name
-    filter, because a file stream source must watch a folder.
+    filter, because a file stream source must watch a folder. A backlog is worked off in micro-batches
+    of ``max_files_per_trigger`` files.
     """
     import os
 
     path = table_path(root, name)
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     is_local_file = "://" not in path and os.path.isfile(path)
     if is_local_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

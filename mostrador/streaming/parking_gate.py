@@ -2,7 +2,8 @@
 
 Events are read as a file stream with the declared schema. Branch rules that do not depend on
 session state (grace minutes at the event time, exempt plates) are attached with stream-static
-joins on the JVM side. The events are then grouped by ``(id_empresa, plate)`` and applied in
+joins on the JVM side. Repeated event ids are dropped, however late they come, by a keyed state that
+holds one small entry per id. The events are then grouped by ``(id_empresa, plate)`` and applied in
 order by ``applyInPandasWithState``: the only per-event Python, needed because each decision
 depends on the plate's sessions as left by the previous event.
 
@@ -10,8 +11,7 @@ State per company and plate (no expiry, sessions never time out):
 
 * open sessions by branch (session id, entry time, invoice);
 * the latest finished session in any branch;
-* the latest applied event time, so an older event is answered ``late`` and changes nothing;
-* the ids of recently applied events, so a retried webhook counts once.
+* the latest applied event time, so an older event is answered ``late`` and changes nothing.
 
 Every micro-batch writes the decision log and the session changes into folders named by the batch
 id with overwrite, so a batch replayed after a failure replaces its own output: together with the
@@ -57,23 +57,18 @@ def _apply_events(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
     if state.exists:
         st = json.loads(state.get[0])
     else:
-        st = {"last_ts": None, "open": {}, "last": None, "seen": []}
+        st = {"last_ts": None, "open": {}, "last": None}
     last_ts = _ts(st["last_ts"])
     opened: dict[str, dict] = st["open"]
-    # Every event id counts once, however late it is delivered again.
-    seen = set(st["seen"])
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("event_id", kind="stable")
     out = []
     for r in pdf.itertuples(index=False):
         eid = int(r.event_id)
-        if eid in seen:
-            continue
         ts = pd.Timestamp(r.ts)
         br = int(r.id_sucursal)
         row = {"event_id": eid, "id_empresa": co, "id_sucursal": br, "plate": plate, "ts": ts,
                "decision": None, "open_barrier": None, "external_id": None, "session_id": None,
                "session_branch": None, "entry_ts": None, "exit_ts": None, "invoice": None}
-        seen.add(eid)
         if last_ts is not None and ts < last_ts:
             row["decision"] = "late"
             out.append(row)
@@ -121,7 +116,7 @@ def _apply_events(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
         else:
             row["decision"] = "ignored"
         out.append(row)
-    st.update(last_ts=None if last_ts is None else last_ts.isoformat(), open=opened, seen=sorted(seen))
+    st.update(last_ts=None if last_ts is None else last_ts.isoformat(), open=opened)
     state.update((json.dumps(st),))
     if out:
         yield pd.DataFrame(out, columns=DECISION_SCHEMA.fieldNames())
@@ -135,7 +130,7 @@ def _touch(row: dict, session: dict, branch: int, exit_ts) -> None:
 
 def gate_decisions(events: DataFrame, branches: DataFrame) -> DataFrame:
     """Decision stream (or batch) from gate events; works on streaming and static inputs."""
-    e = events.withColumn("plate", normalize_plate("plate"))
+    e = events.dropDuplicates(["event_id"]).withColumn("plate", normalize_plate("plate"))
     e = grace_minutes_at(e, branches)
     ex = exempt_lists(branches).withColumn("exempt", F.lit(True))
     e = (e.join(ex, [CO, "id_sucursal", "plate"], "left")
