@@ -18,9 +18,9 @@ def json_export(spark: SparkSession, df: DataFrame, path: str,
     folder = f"{partition_by}_folder"
     (df.withColumn(folder, F.col(partition_by)).write.mode("overwrite")
      .option("ignoreNullFields", "false").partitionBy(folder).json(path))
-    back = spark.read.schema(df.schema).json(path)
-    return back.groupBy(partition_by).agg(F.count("*").alias("n_rows"))
+    return read_back(spark, df.schema, path).groupBy(partition_by).agg(F.count("*").alias("n_rows"))
 
 
 def read_back(spark: SparkSession, df_schema, path: str) -> DataFrame:
-    return spark.read.schema(df_schema).json(path)
+    # Without partition discovery, the folder names add no column.
+    return spark.read.schema(df_schema).option("recursiveFileLookup", "true").json(path)

@@ -67,7 +67,7 @@ def typed(raw: DataFrame, name: str, company: int | None) -> tuple[DataFrame, Da
     for b in bad:
         failed = failed | b
     flagged = raw.select(*cols, failed.alias("_failed"),
-                         F.to_json(F.struct(*[F.col(c).cast("string") for c in raw.columns]))
+                         F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in raw.columns]))
                          .alias("_source_row"))
     good = flagged.where(~F.col("_failed")).drop("_failed", "_source_row")
     quarantine = flagged.where(F.col("_failed")).select(CO, F.col("_source_row").alias("row"))

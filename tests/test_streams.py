@@ -1,13 +1,14 @@
 """Streams: a restart from the checkpoint with more input gives the same results as one run,
 and receipts match a brute-force settlement of the same replies."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from mostrador.operators import payments as P
-from mostrador.schemas import GATE_EVENTS, PAYMENT_STATUS
+from mostrador.schemas import BOTON_PAGO_INTENCION, GATE_EVENTS, PAYMENT_STATUS
 from mostrador.sources.tables import read_table
 from mostrador.streaming import parking_gate as G
 from mostrador.streaming import payment_webhook as W
@@ -61,3 +62,38 @@ def test_payment_stream_matches_brute_force(spark, data_root):
     snap = spark.read.parquet(f"{work}/out/intents")
     settled = snap.join(got.select("id_empresa", "codigo"), ["id_empresa", "codigo"])
     assert settled.where("es_activo = 1").count() == 0
+
+
+def _arrivals(spark, schema, folder, *batches):
+    """Run after run, one more file of made-up rows arrives."""
+    for i, rows in enumerate(batches):
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).coalesce(1).write.parquet(
+            f"{folder}/part{i}")
+        yield spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def test_redelivered_event_counts_once_and_later_payment_closes_the_session(spark, tmp_path):
+    day = dt.datetime(2025, 1, 1, 12)
+    enter = dict(event_id=5, ts=day, id_empresa=1, id_sucursal=1, plate="AAA111", kind="gate", doorway="entrance")
+    other = {**enter, "event_id": 6, "ts": day + dt.timedelta(days=19), "id_sucursal": 2}
+    paid = {**enter, "event_id": 3, "ts": day + dt.timedelta(days=20), "kind": "paid", "doorway": None}
+    branches = spark.createDataFrame([(1, 1, None), (1, 2, None)], "id_empresa long, id_sucursal long, conf_modulos string")
+    out = f"{tmp_path}/out"
+    for events in _arrivals(spark, GATE_EVENTS, f"{tmp_path}/in", [enter, other], [enter, paid]):
+        G.run_gate_stream(spark, events, branches, out, f"{tmp_path}/checkpoint")
+    assert sorted((r["event_id"], r["decision"]) for r in G.read_decisions(spark, out).collect()) == [
+        (3, "paid"), (5, "entry"), (6, "entry")]
+    ends = {r["session_id"]: r["exit_ts"] for r in spark.read.parquet(f"{out}/session_table").collect()}
+    assert ends == {5: paid["ts"], 6: None}
+
+
+def test_earliest_approved_reply_wins_though_it_arrives_later(spark, tmp_path):
+    late = dict(id_empresa=1, codigo="c", status="success", status_payment="APPROVED", gateway="g", transaction_id="late",
+                ts=dt.datetime(2025, 1, 2))
+    early = {**late, "transaction_id": "early", "ts": dt.datetime(2025, 1, 1)}
+    declined = {**early, "status_payment": "DECLINED", "transaction_id": "no", "ts": dt.datetime(2024, 12, 31)}
+    intents = spark.createDataFrame([(1, 1, 1, 10, "c", None, None, None, 1)], BOTON_PAGO_INTENCION)
+    out = f"{tmp_path}/out"
+    for replies in _arrivals(spark, PAYMENT_STATUS, f"{tmp_path}/in", [late], [declined, early]):
+        W.run_payment_stream(spark, replies, intents, out, f"{tmp_path}/checkpoint")
+    assert [r["transaction_id"] for r in W.read_receipts(spark, f"{out}/receipts").collect()] == ["early"]
