@@ -1,7 +1,9 @@
 """From raw documents to sharded training text.
 
 Each stage takes the documents that the one before it kept, as a table written in between, so a lost
-executor or a failed stage costs no more than that stage.
+executor or a failed stage costs no more than that stage. Rows that share a ``doc_id`` are one document:
+they stay or go together. Documents without text pass the filters and fill none of the mix. Further columns
+are carried along. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -38,9 +40,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    times = mix_sources(quality_weights(sized(docs), table(spark, root, "labels"))).where("times > 0")
-    repeats = F.explode(F.sequence(F.lit(1), F.col("times"))).alias("_time")
-    return docs.join(times.select("doc_id", repeats), "doc_id").select(docs.columns)
+    mixed = mix_sources(quality_weights(sized(docs), table(spark, root, "labels")))
+    times = mixed.groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("times").alias("_times")).where("_times > 0")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy")
+    return docs.join(times, docs["doc_id"].eqNullSafe(times["_mixed_id"])).select(*(docs[c] for c in docs.columns), copies).drop("_copy")
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

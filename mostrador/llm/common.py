@@ -1,14 +1,13 @@
-"""Helpers shared by the text operators: table reads, written intermediate tables, components."""
+"""Helpers shared by the text operators: table reads, letters and words, components."""
 
 from __future__ import annotations
 
 import string
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.session import shared_dir
+from mostrador.session import staged
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,17 +17,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    Cuts the lineage with a table that survives lost executors and is computed once.
-    """
-    spark = df.sparkSession
-    path = shared_dir(spark, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
