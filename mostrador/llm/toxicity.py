@@ -12,6 +12,7 @@ scored in a single pass over its bytes. A text is as toxic as its most toxic wor
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -188,9 +189,12 @@ def _kernel(words: list[str], known: np.ndarray, z: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     """Train on labelled texts. Without a toxic text or a telling word every text scores near 0."""
-    split = [set(re.findall(r"[^\s\W_]{2,}", (t or "").lower())) for t in texts]
-    clean = Counter(w for words, y in zip(split, toxic) if not y for w in words)
-    bad = _telling_words([words for words, y in zip(split, toxic) if y], clean)
+    def words(text: str | None) -> set[str]:
+        return {sys.intern(w) for w in re.findall(r"[^\s\W_]{2,}", (text or "").lower())}
+
+    # The words of single texts take much memory: those of clean texts are counted one text at a time.
+    clean = Counter(w for t, y in zip(texts, toxic) if not y for w in words(t))
+    bad = _telling_words([words(t) for t, y in zip(texts, toxic) if y], clean)
     if not bad:
         return ToxicityModel(np.zeros(1 << 20, np.float32), middle=1.0, slope=10.0)
     common = [w for w, _ in clean.most_common(2000)]
