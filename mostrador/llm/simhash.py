@@ -82,28 +82,31 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Members of the first and the last list, which may go on in another task, and of lists over
     ``DENSE`` come out as ``(f, f, key)``.
     """
-    seen, first, dense = set(), None, None
+    seen, first, dense = set(), None, set()
     keys, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         keys, prints = np.append(keys, batch["key"]), np.append(prints, batch["f"])
         first = keys[0] if first is None else first
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         last = starts[-1]
+        # The long list that ended the last batch may go on here, and another may end this one.
+        dense &= {keys[0]}
         if len(keys) - last > DENSE:
-            dense = keys[last]
+            dense.add(keys[last])
+        apart = [first, *dense]
         sizes = np.diff(starts)
         # All lists of two at once, then the longer ones.
-        two = starts[:-1][(sizes == 2) & ~np.isin(keys[starts[:-1]], [first, dense])]
+        two = starts[:-1][(sizes == 2) & ~np.isin(keys[starts[:-1]], apart)]
         a, b = prints[two], prints[two + 1]
         near = _bits(a ^ b) <= MAX_BITS
         yield pd.DataFrame({"a": a[near], "b": b[near], "key": None})
         for i, n in zip(starts[:-1], sizes):
-            if n > 2 and keys[i] not in (first, dense) and n <= DENSE and (f := prints[i:i + n]).tobytes() not in seen:
+            if n > 2 and keys[i] not in apart and n <= DENSE and (f := prints[i:i + n]).tobytes() not in seen:
                 if len(seen) < 10_000:
                     seen.add(f.tobytes())
                 linked = _smallest_linked(f)
                 yield pd.DataFrame({"a": f, "b": linked, "key": None})[f != linked]
-        aside = np.isin(keys, [k for k in (first, dense) if k is not None])
+        aside = np.isin(keys, apart)
         aside |= np.repeat(np.append(sizes, 0) > DENSE, np.append(sizes, len(keys) - last))
         yield pd.DataFrame({"a": prints[aside], "b": prints[aside], "key": keys[aside]})
         rest = slice(last, None) if not aside[last] else slice(len(keys), None)

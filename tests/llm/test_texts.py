@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -68,6 +69,15 @@ def test_dense_posting_lists_go_through_midpoints(spark, monkeypatch):
     assert [r["count"] for r in found] == [40]
 
 
+def test_neighbouring_dense_posting_lists_go_aside_whole(monkeypatch):
+    monkeypatch.setattr(simhash, "DENSE", 3)
+    rows = pd.DataFrame({"key": [1] * 2 + [2] * 9 + [3] * 9 + [4] * 2, "f": range(22)})
+    for size in range(4, 14):
+        out = pd.concat(list(simhash._compared(rows[i:i + size] for i in range(0, len(rows), size))))
+        for key in (2, 3):
+            assert set(out["a"][out["key"] == key]) == set(rows["f"][rows["key"] == key])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 20)] + [(500, 500)]
     got = dict(components(spark.createDataFrame(chain, "a long, b long")).collect())
