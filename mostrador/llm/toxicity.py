@@ -2,7 +2,8 @@
 
 The kernel compares words by their subsequences of four letters within six places, with ``DECAY`` for
 each place skipped, so an insult with letters, dots or digits put in between keeps most of its
-similarity. The SVM is trained on words of labelled texts: insults are the words that explain the
+similarity. Letters with a sign or space after each are joined first, so an insult that is spelt out
+('i.d.i.o.t', 'i d i o t') counts as the plain word. The SVM is trained on words of labelled texts: insults are the words that explain the
 toxic texts (most toxic texts, none of the clean ones, repeated until few are left over), and the
 clean texts' words are the other class. Landmarks approximate the kernel; because the decision is
 linear in subsequences, the landmarks' weights fold into one table of subsequences, and a text is
@@ -47,6 +48,14 @@ for _letters in (zip(range(97, 123), range(1, 27)), zip(range(65, 91), range(1,
 _CODES[list(b"\t\n\v\f\r ")] = EDGE
 _SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 
+# Pieces of one or two letters with a sign between them, or four or more single letters in a row.
+_SPELT = re.compile(r"\b\w{1,2}(?:[^\w\s]\w{1,2}\b){2,}|\b\w(?:\W{1,3}\w\b){3,}")
+
+
+def _plain(text: str) -> str:
+    """The text with words that signs or spaces spell out letter by letter put together."""
+    return _SPELT.sub(lambda m: re.sub(r"[^\w@$]", "", m[0]), text.replace("_", "-"))
+
 
 def _norms(lengths: np.ndarray) -> np.ndarray:
     """Length of the feature vector of a word of so many letters, repeated subsequences aside."""
@@ -103,7 +112,7 @@ class ToxicityModel:
     def strongest(self, text: str | None) -> float:
         """Decision value of the text's most toxic word; that of no subsequence at all without words."""
         best = 0.0
-        for data in _blocks((text or "").encode("utf-8", "replace")):
+        for data in _blocks(_plain(text or "").encode("utf-8", "replace")):
             best = max(best, _values(data, self.table).max(initial=0.0))
         return float(best) + self.bias
 

@@ -158,6 +158,9 @@ def test_insults_are_found_when_letters_are_put_in_between():
     texts = [prose(i, 40) + (" grumblox " if i % 4 == 0 else " ") + prose(i + 500, 40) for i in range(200)]
     model = toxicity.train(texts, [int(i % 4 == 0) for i in range(200)])
     assert model.score("ka grum.blox lo") >= 0.7 and model.score("GRUMBLOX!!") >= 0.7
+    for sign in (".", "_", "*", "\u00b7", " ", " - ", ".."):
+        assert model.score(f"ka {sign.join('grumblox')} lo") >= 0.7, sign
+    assert model.score("ka gr.u.mb.l.ox lo") >= 0.7
     assert max(model.score(t) for t in (prose(900, 3000), "", None, "12 %%")) < 0.7
     assert toxicity.train([None, "clean"], [0, 0]).score("grumblox") < 0.7
 
