@@ -1,12 +1,12 @@
-"""Find benchmark items inside documents by size-partitioned MinHash containment search.
+"""Find benchmark items inside documents by MinHash containment search.
 
 Items and documents are sets of five-word shingles. An item keeps its ``SKETCH`` smallest shingle
 hashes. A document that contains at least 80% of an item holds one of those with near certainty (all
-eight missing: under 3 in a million), whatever the document's own length. Items are partitioned by
-size, because the smallest hashes of a large item lie far lower than those of a short one: each
-partition has the largest hash of its sketches as its bound, and a document offers a partition only
-its shingles within that bound. Pairs that meet are verified by the exact share of the item's
-shingles that the document contains.
+eight missing: under 3 in a million), whatever the document's own length. A document offers only its
+shingles up to one common bound, the largest hash of any sketch. Bounds by item size would leave out no
+further pair: a shingle meets an item only by being equal to a hash of its sketch, which lies within the
+bound of that item's size anyway. Pairs that meet are verified by the exact share of the item's shingles
+that the document contains.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                    .distinct(), "benchmark-items")
     sketches = items.select("item_id", F.floor(F.log2(F.size("whole"))).alias("part"),
                             F.explode(F.slice(F.array_sort("whole"), 1, SKETCH)).alias("h"))
-    # A few dozen rows at most: the partitions are powers of two.
+    # A few dozen rows at most, one for each power of two; only the largest bound is used.
     bounds = {r["part"]: r["h"] for r in sketches.groupBy("part").agg(F.max("h").alias("h")).collect()}
     if not bounds:
         return docs.join(items.limit(0), F.lit(False)).select("doc_id", "item_id", F.lit(0.0).alias("share"))
