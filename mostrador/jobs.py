@@ -14,14 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.operators import audits as audit_ops
 from mostrador.operators import backoffice as backoffice_ops
+from mostrador.operators import baskets as basket_ops
 from mostrador.operators import catalog as catalog_ops
 from mostrador.operators import companies as company_ops
 from mostrador.operators import control as control_ops
 from mostrador.operators import parking as parking_ops
 from mostrador.operators import payments as payment_ops
 from mostrador.operators import demand as demand_ops
+from mostrador.operators import occupancy as occupancy_ops
+from mostrador.operators import replenishment as replenishment_ops
 from mostrador.operators import sales as sales_ops
+from mostrador.plans import backtest as backtest_plan
 from mostrador.plans import catalog as catalog_plan
 from mostrador.plans import demand as demand_plan
 from mostrador.plans import sales_report as report_plan
@@ -40,6 +45,7 @@ REPORT_FROM = dt.date(2025, 1, 1)
 REPORT_TO = dt.date(2025, 6, 30)
 AS_OF = dt.date(2026, 7, 1)
 LOOKBACK_MONTHS = 12
+HELD_OUT_FROM = dt.date(2026, 6, 3)
 
 
 def _out(spark: SparkSession, output: str | None, name: str) -> str:
@@ -97,6 +103,11 @@ def demand_features(spark: SparkSession, root: str) -> DataFrame:
     return sales_ops.demand_features(t.transacion_encabezado, t.transacion_detalle)
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return basket_ops.bought_together(t.transacion_encabezado, t.transacion_detalle)
+
+
 # --- demand ------------------------------------------------------------------------------------
 
 def lookback_window(spark: SparkSession, root: str, as_of=AS_OF,
@@ -149,6 +160,17 @@ def demand_forecast(spark: SparkSession, root: str, as_of=AS_OF, months: int = L
     return demand_plan.demand_forecast(s, as_of, horizon)
 
 
+def forecast_backtest(spark: SparkSession, root: str, start=HELD_OUT_FROM, days: int = 28,
+                      output: str | None = None) -> DataFrame:
+    """Write daily forecasts beside the actual units, by company; return the errors of every series."""
+    t = Tables(spark, root)
+    path = f"{_out(spark, output, 'forecast_backtest')}/daily"
+    daily = backtest_plan.daily_forecasts(t.inv_producto_sucursal, t.transacion_encabezado, t.transacion_detalle,
+                                          start, days)
+    demand_plan.write_series(daily, path)
+    return backtest_plan.forecast_errors(spark.read.schema(daily.schema).parquet(path))
+
+
 # --- catalog -----------------------------------------------------------------------------------
 
 def _base(t: Tables) -> DataFrame:
@@ -251,6 +273,25 @@ def round_to_step(spark: SparkSession, root: str, digits: int = 1, is_decimal: b
                                         is_decimal, places)
 
 
+def replenishment_plan(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the order proposals partitioned by company and return them."""
+    t = Tables(spark, root)
+    plan = replenishment_ops.replenishment_plan(t.inv_producto_sucursal, t.transacion_encabezado, t.transacion_detalle)
+    path = f"{_out(spark, output, 'replenishment_plan')}/plan"
+    plan.hint("rebalance", "id_empresa").write.mode("overwrite").partitionBy("id_empresa").parquet(path)
+    return spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
+
+
+def reference_audit(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Count how every reference resolves; write the rows with an unresolved one to ``quarantine``."""
+    out = _out(spark, output, "reference_audit")
+    tables = {name: scan_tables(spark, root, name) for name in audit_ops.AUDITED_TABLES}
+    audit_ops.reference_values(tables).write.mode("overwrite").parquet(f"{out}/values")
+    values = spark.read.parquet(f"{out}/values")
+    audit_ops.unresolved_rows(tables, values).write.mode("overwrite").partitionBy("relation").parquet(f"{out}/quarantine")
+    return audit_ops.reference_counts(values)
+
+
 # --- companies and control tables --------------------------------------------------------------
 
 def active_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -375,6 +416,10 @@ def document_codes(spark: SparkSession, root: str) -> DataFrame:
     return parking_ops.document_codes(Tables(spark, root).gate_events)
 
 
+def parking_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy_ops.parking_occupancy(Tables(spark, root).gate_events)
+
+
 def parking_gate_stream(spark: SparkSession, root: str, output: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
     """Run the gate stream over the available events and return the decision log."""
@@ -408,6 +453,11 @@ def reconcile_payments(spark: SparkSession, root: str, output: str | None = None
     return spark.read.schema(new.schema).parquet(f"{out}/receipts").select(*payment_ops.RECEIPT_COLUMNS)
 
 
+def payment_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audit_ops.payment_audit(t.payment_status, t.boton_pago_intencion)
+
+
 def payment_webhook_stream(spark: SparkSession, root: str, output: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Run the payment webhook stream over the available replies; return all receipts."""

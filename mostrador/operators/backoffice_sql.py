@@ -35,3 +35,19 @@ SELECT id_empresa, id_transacion,
        CAST(round(total_neto, 2) AS DOUBLE) AS to_places
 FROM c
 """
+
+REPLENISHMENT_PLAN_SQL = """
+WITH open_orders AS (
+  SELECT h.id_empresa, h.id_sucursal, l.id_producto, SUM(l.cantidad - ABS(COALESCE(l.cantidad_develta, 0))) AS q
+  FROM transacion_detalle l JOIN transacion_encabezado h USING (id_empresa, id_transacion)
+  WHERE h."tipoDocumento" IN (23, 24) AND h.es_nula = 0 AND h.es_activo = 1 AND l.cantidad IS NOT NULL
+  GROUP BY ALL),
+stock AS (
+  SELECT s.*, COALESCE(q, 0) AS on_order, COALESCE(existencias, 0) + COALESCE(q, 0) AS available
+  FROM inv_producto_sucursal s LEFT JOIN open_orders USING (id_empresa, id_sucursal, id_producto)
+  WHERE s.es_activo = 1)
+SELECT id_empresa, id, id_sucursal, id_producto, id_proveedor, on_order::DOUBLE AS on_order,
+       available::DOUBLE AS available, (stock_maximo - available)::DOUBLE AS order_quantity,
+       (stock_maximo - available)::DOUBLE * precio_compra::DOUBLE AS order_cost
+FROM stock WHERE available <= stock_minino AND available < stock_maximo
+"""

@@ -90,3 +90,22 @@ SELECT id_empresa, id_sucursal, id_producto, sale_date AS ds,
        CASE WHEN COALESCE(num_discounts, 0) > 0 THEN 1 ELSE 0 END AS discounts_flag
 FROM ({DAILY_SALES_SQL})
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH items AS (
+  SELECT DISTINCT l.id_empresa, l.id_transacion, l.id_producto
+  FROM transacion_detalle l JOIN transacion_encabezado h USING (id_empresa, id_transacion)
+  WHERE h."tipoDocumento" IN (1, 9) AND h.es_nula = 0),
+held AS (SELECT id_empresa, id_producto, COUNT(*) AS n FROM items GROUP BY ALL),
+every AS (SELECT id_empresa, COUNT(DISTINCT id_transacion) AS n FROM items GROUP BY ALL),
+pairs AS (
+  SELECT a.id_empresa, a.id_producto AS product_a, b.id_producto AS product_b, COUNT(*) AS tickets
+  FROM items a JOIN items b ON a.id_empresa = b.id_empresa AND a.id_transacion = b.id_transacion
+                           AND a.id_producto < b.id_producto
+  GROUP BY ALL HAVING COUNT(*) >= 2)
+SELECT p.id_empresa, product_a, product_b, tickets, a.n AS tickets_a, b.n AS tickets_b,
+       tickets * e.n / (a.n * b.n::DOUBLE) AS lift
+FROM pairs p JOIN held a ON a.id_empresa = p.id_empresa AND a.id_producto = product_a
+             JOIN held b ON b.id_empresa = p.id_empresa AND b.id_producto = product_b
+             JOIN every e ON e.id_empresa = p.id_empresa
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff
 from mostrador import jobs
-from mostrador.operators import backoffice_sql, catalog_sql, parking_sql, payments_sql, sales_sql
+from mostrador.operators import audits_sql, backoffice_sql, catalog_sql, parking_sql, payments_sql, sales_sql
 from mostrador.plans import demand_sql, sales_report_sql
 
 CASES = [
@@ -39,6 +39,11 @@ CASES = [
     (jobs.local_time, parking_sql.LOCAL_TIME_SQL),
     (jobs.active_payment_intents, payments_sql.ACTIVE_PAYMENT_INTENTS_SQL),
     (jobs.reconcile_payments, payments_sql.RECONCILE_PAYMENTS_SQL),
+    (jobs.bought_together, sales_sql.BOUGHT_TOGETHER_SQL),
+    (jobs.parking_occupancy, parking_sql.PARKING_OCCUPANCY_SQL),
+    (jobs.replenishment_plan, backoffice_sql.REPLENISHMENT_PLAN_SQL),
+    (jobs.reference_audit, audits_sql.REFERENCE_AUDIT_SQL),
+    (jobs.payment_audit, payments_sql.PAYMENT_AUDIT_SQL),
 ]
 
 
