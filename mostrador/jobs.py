@@ -503,23 +503,17 @@ def jdbc_ingest(spark: SparkSession, root: str, url_for=None, properties: dict |
                 num_partitions: int = 4, output: str | None = None) -> DataFrame:
     """Extract ``table`` of every company into one company-partitioned table.
 
-    With ``url_for`` (company -> JDBC URL) the source is each company's database; without it the
-    source is the table's files under ``root``, read per company and key range the same way.
+    With ``url_for`` (company -> JDBC URL; None -> the central database) companies, key ranges, counts and rows
+    all come from the databases. Without it the source is the table's files under ``root``.
     """
-    src = Tables(spark, root).__getattr__(table)
-    bounds_df = src.groupBy("id_empresa").agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
-                                              F.count("*").alias("source"))
     out = output or shared_dir(spark, f"jdbc_ingest/{uuid.uuid4().hex}")
     if url_for is not None:
-        # Per-company key bounds: one small row per company.
-        bounds = {r["id_empresa"]: (r["lo"] or 0, r["hi"] or 0) for r in bounds_df.collect()}
-        read = extract.jdbc_reader(spark, url_for, table, properties or {})
-        counts = extract.extract_tenant_table(spark, table, sorted(bounds), read, key,
-                                              lambda c: bounds[c], out, num_partitions)
+        source = extract.TenantSource(extract.jdbc_load(spark, url_for, properties or {}), table, key)
+        extract.extract_source(spark, source, out, num_partitions)
     else:
-        good, bad = extract.typed(src, table, None)
-        counts = extract.write_extract(spark, table, good, bad, out)
-    extract.check_counts(counts, bounds_df.select("id_empresa", "source"))
+        src = scan_tables(spark, root, table)
+        counts = extract.write_extract(spark, table, *extract.typed(src, table, None), out)
+        extract.check_counts(counts, src.groupBy("id_empresa").agg(F.count("*").alias("source")))
     data = spark.read.schema(TABLES[table]).parquet(f"{out}/data")
     if table == "transacion_detalle":
         data = data.select("id_empresa", "id_detalle_transacion", "id_transacion", "id_producto",

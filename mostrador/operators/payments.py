@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.codes import DEFAULT_SALT, payment_code
+from mostrador.session import staged
 
 CO = "id_empresa"
 INTENT_COLUMNS = ["id", "id_empresa", "id_sucursal", "id_transaccion", "codigo", "valor", "url",
@@ -152,7 +153,8 @@ def reconcile_payments(intents: DataFrame, status: DataFrame, receipts: DataFram
     has a receipt gets none again but is still deactivated.
     """
     active = intents.where(F.col("es_activo") == 1)
-    settled = receipts_from(active, current_replies(status), settings)
+    # All three results build on these rows, so the joins behind them run once.
+    settled = staged(receipts_from(active, current_replies(status), settings), "settled-payments")
     new = (settled.join(receipts.select(CO, "codigo"), [CO, "codigo"], "left_anti")
            if receipts is not None else settled)
     done = settled.select(CO, "codigo").distinct().withColumn("_settled", F.lit(True))

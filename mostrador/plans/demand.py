@@ -58,26 +58,23 @@ def write_series(series: DataFrame, path: str) -> None:
 
 def demand_cache_refresh(spark: SparkSession, series: DataFrame, path: str,
                          as_of: dt.date | str, months: int) -> DataFrame:
-    """Store the series of one ``(as_of, months)`` pair, replacing only that pair's partitions.
+    """Store the series of one ``(as_of, months)`` pair in a folder of its own, partitioned by company.
 
-    The table is partitioned by ``as_of`` and ``meses`` and written with dynamic partition
-    overwrite: other pairs are untouched and a rerun (or a restart after a failed run) replaces the
-    same partition whole, so companies that left the series leave no rows. Returns the stored rows of the pair.
+    The folder is replaced whole: other pairs are untouched, a rerun (or a restart after a failed run) leaves
+    one copy, and companies that left the series, or all of them, leave no rows. Returns the stored rows of the
+    pair.
     """
     months = check_lookback(months)
     as_of = _as_date(as_of)
-    stamped = series.select(F.lit(as_of).alias("as_of"), F.lit(months).alias("meses"),
-                            *SERIES_COLUMNS)
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of", "meses").parquet(path))
-    stored = (spark.read.schema(stamped.schema).parquet(path)
-              .where((F.col("as_of") == F.lit(as_of)) & (F.col("meses") == months)))
-    return stored.select("as_of", "meses", *SERIES_COLUMNS)
+    write_series(series.select(*SERIES_COLUMNS), f"{path}/as_of={as_of}/meses={months}")
+    schema = series.select(F.lit(as_of).alias("as_of"), F.lit(months).alias("meses"), *SERIES_COLUMNS).schema
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.where((F.col("as_of") == F.lit(as_of)) & (F.col("meses") == months)).select(*schema.names)
 
 
 def demand_forecast(series: DataFrame, as_of: dt.date | str, horizon: int = 14,
                     half_life: int = 42) -> DataFrame:
-    """Forecast of daily units for ``horizon`` days from ``as_of``, from the whole history.
+    """Forecast of daily units for ``horizon`` days from ``as_of``, from all days that ``series`` holds.
 
     A future day gets the mean of its weekday in the series, in which a day counts half as much for
     every ``half_life`` days that it lies back; a weekday without history gets the mean of all days

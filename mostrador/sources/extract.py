@@ -1,8 +1,9 @@
 """Parallel extract of a tenant table from per-company relational sources.
 
-Each company's rows are read in ``num_partitions`` key ranges (one JDBC query per range, run in
-parallel by the executors), cast to the declared schema and united into one company-partitioned
-table. Values that cannot be typed are never dropped silently: such rows are split off into a
+The databases themselves say which companies there are, and each company's database says which keys and how
+many rows its table holds. The rows are then read in ``num_partitions`` key ranges a company (one JDBC query
+per range, run in parallel by the executors), cast to the declared schema and united into one
+company-partitioned table. Each range is read once. Values that cannot be typed are never dropped silently: such rows are split off into a
 quarantine table that lists them, and the job can be told to fail instead. After writing, row
 counts per company are checked against the source counts. Credentials are passed as connection
 properties at run time and never stored.
@@ -11,12 +12,14 @@ properties at run time and never stored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mostrador.schemas import TABLES
+from mostrador.session import staged
 
 CO = "id_empresa"
 
@@ -35,17 +38,59 @@ def range_predicates(key: str, lower: int, upper: int, num_partitions: int) -> l
     return preds
 
 
-def jdbc_reader(spark: SparkSession, url_for: Callable[[int], str], table: str,
-                properties: dict[str, str]) -> Callable[[int, list[str]], DataFrame]:
-    """Reader of one company's table through JDBC, one partition per predicate."""
-    def read(company: int, predicates: list[str]) -> DataFrame:
-        return spark.read.jdbc(url_for(company), table, predicates=predicates,
-                               properties=properties)
-    return read
+Load = Callable[..., DataFrame]
 
 
-def typed(raw: DataFrame, name: str, company: int | None) -> tuple[DataFrame, DataFrame]:
-    """(rows typed as declared, rows with a value that could not be typed).
+def jdbc_load(spark: SparkSession, url_for: Callable[[int | None], str], properties: dict[str, str]) -> Load:
+    """Loads a table or a query in brackets from a company's database, one partition per predicate.
+
+    ``url_for(None)`` is the central database, which registers the companies.
+    """
+    def load(company: int | None, source: str, predicates: list[str] | None = None) -> DataFrame:
+        more = {"predicates": predicates} if predicates else {}
+        return spark.read.jdbc(url_for(company), source, properties=properties, **more)
+    return load
+
+
+class TenantSource:
+    """One table in the databases of all companies, reached through ``load(company, source, predicates)``."""
+
+    def __init__(self, load: Load, table: str, key: str, registry: str = "empresas"):
+        self.load, self.table, self.key, self.registry = load, table, key, registry
+
+    def companies(self) -> list[int]:
+        """Ids of the companies that the central database registers."""
+        found = self.load(None, f"(SELECT DISTINCT {CO} FROM {self.registry}) companies").collect()
+        return sorted(int(r[0]) for r in found if r[0] is not None)
+
+    def extents(self, companies: Iterable[int]) -> dict[int, tuple[int, int, int]]:
+        """Least key, greatest key and rows of each company: one row from every database, in one Spark job."""
+        query = f"(SELECT MIN({self.key}) lo, MAX({self.key}) hi, COUNT(*) n FROM {self.table}) extent"
+        ends = [self.load(co, query).selectExpr(f"{co}L AS company", "CAST(lo AS long)", "CAST(hi AS long)", "CAST(n AS long)")
+                for co in companies]
+        return {r[0]: (r[1] or 0, r[2] or 0, r[3]) for r in reduce(DataFrame.union, ends).collect()} if ends else {}
+
+    def read(self, company: int, predicates: list[str]) -> DataFrame:
+        return self.load(company, self.table, predicates)
+
+
+def extract_source(spark: SparkSession, source: TenantSource, output: str, num_partitions: int = 8,
+                   fail_on_bad_rows: bool = False) -> DataFrame:
+    """Extract the source's table for every company that it registers; return the counts per company.
+
+    Raises when the rows written and quarantined differ from what a database counted beforehand. Companies
+    whose table is empty take part with no rows.
+    """
+    extents = source.extents(source.companies())
+    filled = [co for co, (_, _, rows) in extents.items() if rows]
+    counts = extract_tenant_table(spark, source.table, filled, source.read, source.key, lambda co: extents[co][:2], output,
+                                  num_partitions, fail_on_bad_rows)
+    check_counts(counts, spark.createDataFrame([(co, extents[co][2]) for co in filled], f"{CO} long, source long"))
+    return counts
+
+
+def flagged_rows(raw: DataFrame, name: str, company: int | None) -> DataFrame:
+    """Rows typed as declared; ``_failed`` marks those with a value that could not be typed.
 
     ``company`` sets ``id_empresa`` for a per-company source; ``None`` keeps the source's column.
     """
@@ -66,14 +111,23 @@ def typed(raw: DataFrame, name: str, company: int | None) -> tuple[DataFrame, Da
     failed = F.lit(False)
     for b in bad:
         failed = failed | b
-    flagged = raw.select(*cols, failed.alias("_failed"),
-                         F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in raw.columns]))
-                         .alias("_source_row"))
+    return raw.select(*cols, failed.alias("_failed"),
+                      F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in raw.columns]))
+                      .alias("_source_row"))
+
+
+def split_failed(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, quarantined rows)."""
     good = flagged.where(~F.col("_failed")).drop("_failed", "_source_row")
     quarantine = flagged.where(F.col("_failed")).select(CO, F.col("_source_row").alias("row"))
     return good, quarantine
 
 
+def typed(raw: DataFrame, name: str, company: int | None) -> tuple[DataFrame, DataFrame]:
+    """(rows typed as declared, rows with a value that could not be typed)."""
+    return split_failed(flagged_rows(raw, name, company))
+
+
 def extract_tenant_table(spark: SparkSession, name: str, companies: Iterable[int],
                          read: Callable[[int, list[str]], DataFrame], key: str,
                          bounds: Callable[[int], tuple[int, int]], output: str,
@@ -82,20 +136,11 @@ def extract_tenant_table(spark: SparkSession, name: str, companies: Iterable[int
 
     Returns the per-company counts (source, written, quarantined); raises when they disagree.
     """
-    parts, bad = [], []
-    for co in companies:
-        lo, hi = bounds(co)
-        raw = read(co, range_predicates(key, lo, hi, num_partitions))
-        good, q = typed(raw, name, co)
-        parts.append(good)
-        bad.append(q)
+    parts = [flagged_rows(read(co, range_predicates(key, *bounds(co), num_partitions)), name, co) for co in companies]
     if not parts:
         raise ValueError("no companies to extract")
-    data = parts[0]
-    quarantine = bad[0]
-    for p, q in zip(parts[1:], bad[1:]):
-        data = data.unionByName(p)
-        quarantine = quarantine.unionByName(q)
+    # Written once before it is split, so no database is read twice.
+    data, quarantine = split_failed(staged(reduce(DataFrame.unionByName, parts), f"extract-{name}"))
     return write_extract(spark, name, data, quarantine, output, fail_on_bad_rows)
 
 

@@ -4,14 +4,15 @@ Events are read as a file stream with the declared schema. Branch rules that do
 session state (grace minutes at the event time, exempt plates) are attached with stream-static
 joins on the JVM side. Repeated event ids are dropped, however late they come, by a keyed state that
 holds one small entry per id. The events are then grouped by ``(id_empresa, plate)`` and applied in
-order by ``applyInPandasWithState``: the only per-event Python, needed because each decision
-depends on the plate's sessions as left by the previous event.
+order by a stateful processor: the only per-event Python, needed because each decision depends on the
+plate's sessions as left by the previous event.
 
-State per company and plate (no expiry, sessions never time out):
+State per company and plate (no expiry, sessions never time out), kept in RocksDB on disk rather than in
+executor memory:
 
-* open sessions by branch (session id, entry time, invoice);
-* the latest finished session in any branch;
-* the latest applied event time, so an older event is answered ``late`` and changes nothing.
+* a map of open sessions by branch, of which an event reads and writes only its own branch's entry;
+* the latest finished session in any branch, and the latest applied event time, so an older event is answered
+  ``late`` and changes nothing.
 
 Every micro-batch writes the decision log and the session changes into folders named by the batch
 id with overwrite, so a batch replayed after a failure replaces its own output: together with the
@@ -20,17 +21,16 @@ checkpoint this gives one copy of every decision across restarts.
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from mostrador.functions.text import normalize_plate
-from mostrador.operators.parking import exempt_lists, grace_minutes_at
+from mostrador.operators.parking import ENTRANCE, exempt_lists, grace_minutes_at
 
 CO = "id_empresa"
 
@@ -44,88 +44,75 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("entry_ts", T.TimestampNTZType()), T.StructField("exit_ts", T.TimestampNTZType()),
     T.StructField("invoice", T.LongType()),
 ])
-STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
+Decision = Row(*DECISION_SCHEMA.fieldNames())
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DECISION_COLUMNS = ["event_id", "id_empresa", "id_sucursal", "plate", "decision", "open_barrier",
                     "external_id"]
 
-def _ts(x) -> pd.Timestamp | None:
-    return None if x is None or pd.isna(x) else pd.Timestamp(x)
-
-
-def _apply_events(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    co, plate = key
-    if state.exists:
-        st = json.loads(state.get[0])
-    else:
-        st = {"last_ts": None, "open": {}, "last": None}
-    last_ts = _ts(st["last_ts"])
-    opened: dict[str, dict] = st["open"]
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("event_id", kind="stable")
-    out = []
-    for r in pdf.itertuples(index=False):
-        eid = int(r.event_id)
-        ts = pd.Timestamp(r.ts)
-        br = int(r.id_sucursal)
-        row = {"event_id": eid, "id_empresa": co, "id_sucursal": br, "plate": plate, "ts": ts,
-               "decision": None, "open_barrier": None, "external_id": None, "session_id": None,
-               "session_branch": None, "entry_ts": None, "exit_ts": None, "invoice": None}
-        if last_ts is not None and ts < last_ts:
-            row["decision"] = "late"
-            out.append(row)
-            continue
-        last_ts = ts
-        cur = opened.get(str(br))
-        if r.kind == "gate" and r.doorway == "entrance":
-            if cur is None:
-                cur = {"id": eid, "entry": ts.isoformat(), "invoice": None}
-                opened[str(br)] = cur
-            row.update(decision="entry", open_barrier=True, external_id=f"F-{cur['id']}")
-            _touch(row, cur, br, None)
-        elif r.kind == "gate":
-            row["decision"] = "exit"
-            if cur is not None:
-                minutes = int(r.minutes or 0)
-                within = minutes > 0 and pd.Timestamp(cur["entry"]) >= ts - pd.Timedelta(
-                    minutes=minutes)
-                if cur["invoice"] is not None:
-                    row.update(open_barrier=False, external_id=f"I-{cur['invoice']}")
-                elif within or bool(r.exempt):
-                    row.update(open_barrier=True, external_id=f"F-{cur['id']}")
-                    st["last"] = {"id": cur["id"], "invoice": None, "exit": ts.isoformat()}
-                    del opened[str(br)]
-                    _touch(row, cur, br, ts)
+
+class GateSessions(StatefulProcessor):
+    """Decides the gate events of one company and plate and keeps its parking sessions."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.open_sessions = handle.getMapState("open_sessions", "branch long", "id long, entry timestamp_ntz, invoice long")
+        self.latest = handle.getValueState("latest", "applied timestamp_ntz, id long, invoice long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        company, plate = key
+        # Latest applied time, then id and invoice of the session that finished last.
+        applied, last_id, last_invoice = self.latest.get() or (None, None, None)
+        # Sessions of the branches in this batch: (id, entry, invoice), or None when none is open.
+        sessions, stored = {}, {}
+        for r in sorted(rows, key=lambda r: r.event_id):
+            branch = r.id_sucursal
+            event = (r.event_id, company, branch, plate, r.ts)
+            if applied is not None and r.ts < applied:
+                yield _decision(event, "late")
+                continue
+            applied = r.ts
+            if branch not in sessions:
+                found = self.open_sessions.getValue((branch,)) if self.open_sessions.containsKey((branch,)) else None
+                sessions[branch] = stored[branch] = None if found is None else tuple(found)
+            session = sessions[branch]
+            if r.kind == "gate" and r.doorway == ENTRANCE:
+                session = sessions[branch] = session or (r.event_id, r.ts, None)
+                yield _decision(event, "entry", True, f"F-{session[0]}", session)
+            elif r.kind == "gate" and session is None:
+                last = f"F-{last_id or ''}" if last_invoice is None else f"I-{last_invoice}"
+                yield _decision(event, "exit", last_id is not None, last)
+            elif r.kind == "gate":
+                free = r.exempt or (r.minutes or 0) > 0 and session[1] >= r.ts - dt.timedelta(minutes=r.minutes)
+                if session[2] is not None:
+                    yield _decision(event, "exit", False, f"I-{session[2]}")
+                elif free:
+                    last_id, last_invoice, sessions[branch] = session[0], None, None
+                    yield _decision(event, "exit", True, f"F-{session[0]}", session, r.ts)
                 else:
-                    row.update(open_barrier=False, external_id=f"F-{cur['id']}")
-            elif st["last"] is not None:
-                last = st["last"]
-                ext = f"I-{last['invoice']}" if last["invoice"] is not None else f"F-{last['id']}"
-                row.update(open_barrier=True, external_id=ext)
+                    yield _decision(event, "exit", False, f"F-{session[0]}")
+            elif r.kind == "invoice" and session is not None and r.id_transacion is not None:
+                session = sessions[branch] = (*session[:2], r.id_transacion)
+                yield _decision(event, "invoice", session=session)
+            elif r.kind == "paid" and session is not None:
+                last_id, last_invoice, sessions[branch] = session[0], session[2], None
+                yield _decision(event, "paid", session=session, exit_ts=r.ts)
             else:
-                row.update(open_barrier=False, external_id="F-")
-        elif r.kind == "invoice":
-            row["decision"] = "invoice"
-            if cur is not None and not pd.isna(r.id_transacion):
-                cur["invoice"] = int(r.id_transacion)
-                _touch(row, cur, br, None)
-        elif r.kind == "paid":
-            row["decision"] = "paid"
-            if cur is not None:
-                st["last"] = {"id": cur["id"], "invoice": cur["invoice"], "exit": ts.isoformat()}
-                del opened[str(br)]
-                _touch(row, cur, br, ts)
-        else:
-            row["decision"] = "ignored"
-        out.append(row)
-    st.update(last_ts=None if last_ts is None else last_ts.isoformat(), open=opened)
-    state.update((json.dumps(st),))
-    if out:
-        yield pd.DataFrame(out, columns=DECISION_SCHEMA.fieldNames())
-
-
-def _touch(row: dict, session: dict, branch: int, exit_ts) -> None:
-    row.update(session_id=session["id"], session_branch=branch,
-               entry_ts=pd.Timestamp(session["entry"]), exit_ts=exit_ts,
-               invoice=session["invoice"])
+                yield _decision(event, r.kind if r.kind in ("invoice", "paid") else "ignored")
+        for branch, session in sessions.items():
+            if session is None and stored[branch] is not None:
+                self.open_sessions.removeKey((branch,))
+            elif session != stored[branch]:
+                self.open_sessions.updateValue((branch,), session)
+        self.latest.update((applied, last_id, last_invoice))
+
+    def close(self) -> None:
+        pass
+
+
+def _decision(event: tuple, decision: str, opens: bool | None = None, external_id: str | None = None,
+              session: tuple | None = None, exit_ts: dt.datetime | None = None) -> Row:
+    """One row of the decision log; ``session`` is given when the event changed it."""
+    number, entry, invoice = session or (None, None, None)
+    return Decision(*event, decision, opens, external_id, number, session and event[2], entry, exit_ts, invoice)
 
 
 def gate_decisions(events: DataFrame, branches: DataFrame) -> DataFrame:
@@ -137,8 +124,7 @@ def gate_decisions(events: DataFrame, branches: DataFrame) -> DataFrame:
          .withColumn("exempt", F.coalesce("exempt", F.lit(False)))
          .select("event_id", "ts", CO, "id_sucursal", "plate", "doorway", "kind",
                  "id_transacion", "minutes", "exempt"))
-    return e.groupBy(CO, "plate").applyInPandasWithState(
-        _apply_events, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return e.groupBy(CO, "plate").transformWithState(GateSessions(), DECISION_SCHEMA, "append", "None")
 
 
 def run_gate_stream(spark: SparkSession, events: DataFrame, branches: DataFrame, output: str,
@@ -160,8 +146,15 @@ def run_gate_stream(spark: SparkSession, events: DataFrame, branches: DataFrame,
          .write.mode("overwrite").parquet(f"{output}/sessions/batch={batch_id}"))
         df.unpersist()
 
-    q = (decisions.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    # A query keeps the settings that it starts with, so the session gets its own back at once.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        q = (decisions.writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
     q.awaitTermination()
     session_table(spark, output).write.mode("overwrite").parquet(f"{output}/session_table")
 

@@ -6,10 +6,13 @@ import json
 import re
 import zipfile
 from decimal import Decimal as D
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from mostrador import jobs
+from mostrador.operators import backoffice
 from mostrador.operators import catalog as C
 from mostrador.operators import companies
 from mostrador.plans import catalog as catalog_plan
@@ -48,6 +51,30 @@ def test_extract_keeps_untypable_rows_apart(spark, tmp_path):
         extract.check_counts(counts, spark.createDataFrame([(1, 3), (2, 4)], "id_empresa long, source long"))
 
 
+def test_extract_asks_the_databases_for_companies_bounds_and_counts(spark, tmp_path):
+    lines = {1: "SELECT id AS id_marca, 'A' AS nombre_marca FROM range(-5, 100)", 2: "SELECT 7 AS id_marca, 'B' AS nombre_marca",
+             3: "SELECT 1 AS id_marca, 'C' AS nombre_marca WHERE false"}
+    asked = []
+
+    def load(company, source, predicates=None):
+        """Stands for a database: answers the same SQL from made-up rows."""
+        asked.append((company, bool(predicates)))
+        spark.sql("SELECT explode(array(1, 2, 3, 3, null)) AS id_empresa" if company is None else lines[company]
+                  ).createOrReplaceTempView("empresas" if company is None else "inv_marca")
+        parts = [spark.sql(f"SELECT * FROM {source} WHERE {p}") for p in predicates or ["true"]]
+        return reduce(DataFrame.union, parts)
+
+    source = extract.TenantSource(load, "inv_marca", "id_marca")
+    counts = extract.extract_source(spark, source, str(tmp_path), num_partitions=4)
+    assert sorted(map(tuple, counts.collect())) == [(1, 105, 0), (2, 1, 0)]
+    assert asked.count((1, True)) == 1 and (3, True) not in asked
+    stored = spark.read.schema(TABLES["inv_marca"]).parquet(f"{tmp_path}/data")
+    assert stored.where("id_empresa = 1").select("id_marca").distinct().count() == 105
+    source.extents = lambda companies: {1: (-5, 99, 106)}
+    with pytest.raises(ValueError, match="counts differ"):
+        extract.extract_source(spark, source, str(tmp_path / "again"))
+
+
 def test_stored_report_sums_valid_sales_by_day(spark, data_root):
     got = jobs.named_query(spark, data_root, d1=dt.date(2025, 3, 1), d2=dt.date(2025, 3, 31))
     days = {str(v)[:10] for r in got.collect() for v in r if isinstance(v, dt.date)}
@@ -168,3 +195,11 @@ def test_forecast_follows_weekdays_of_the_whole_history(spark):
     got = demand.demand_forecast(past, end, horizon=7).collect()
     assert [r["yhat"] for r in sorted(got, key=lambda r: r["ds"]) if r["id_empresa"] == 1] == [1, 1, 1, 1, 1, 7, 1]
     assert {r["yhat"] for r in got if r["id_empresa"] == 2} == {3.0}
+
+
+def test_module_flag_reads_every_way_of_saying_yes(spark):
+    said = ["1", '"1"', "true", "0", "2", "null", '"true"', "1.0"]
+    rows = [dict(id_empresa=1, id_sucursal=i, conf_modulos=f'{{"generarQr_url_dian": {v}}}') for i, v in enumerate(said)]
+    rows += [dict(id_empresa=1, id_sucursal=i, conf_modulos=v) for i, v in [(20, None), (21, "{}"), (22, '{"generarQr_url_dian": 1'), (23, "[1]")]]
+    got = {r["id_sucursal"] for r in backoffice.module_flag(table(spark, "adm_sucursal", *rows)).collect() if r["qr_url"]}
+    assert got == {0, 1, 2, 7}
