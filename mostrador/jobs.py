@@ -22,8 +22,11 @@ from mostrador.operators import companies as company_ops
 from mostrador.operators import control as control_ops
 from mostrador.operators import parking as parking_ops
 from mostrador.operators import payments as payment_ops
+from mostrador.operators import customers as customer_ops
 from mostrador.operators import demand as demand_ops
+from mostrador.operators import figures as figure_ops
 from mostrador.operators import occupancy as occupancy_ops
+from mostrador.operators import products as product_ops
 from mostrador.operators import replenishment as replenishment_ops
 from mostrador.operators import sales as sales_ops
 from mostrador.plans import backtest as backtest_plan
@@ -46,6 +49,7 @@ REPORT_TO = dt.date(2025, 6, 30)
 AS_OF = dt.date(2026, 7, 1)
 LOOKBACK_MONTHS = 12
 HELD_OUT_FROM = dt.date(2026, 6, 3)
+RETURNS_FROM = dt.date(2026, 5, 2)
 
 
 def _out(spark: SparkSession, output: str | None, name: str) -> str:
@@ -108,6 +112,21 @@ def bought_together(spark: SparkSession, root: str) -> DataFrame:
     return basket_ops.bought_together(t.transacion_encabezado, t.transacion_detalle)
 
 
+def sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return figure_ops.sales_summary(t.transacion_encabezado, t.transacion_detalle, t.inv_producto)
+
+
+def tax_return(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return figure_ops.tax_return(t.transacion_encabezado, t.transacion_detalle, t.inv_producto_sucursal,
+                                 t.adm_impuestos, t.adm_sucursal)
+
+
+def customer_return(spark: SparkSession, root: str, start=RETURNS_FROM, days: int = 60) -> DataFrame:
+    return customer_ops.customer_return(Tables(spark, root).transacion_encabezado, start, days)
+
+
 # --- demand ------------------------------------------------------------------------------------
 
 def lookback_window(spark: SparkSession, root: str, as_of=AS_OF,
@@ -248,6 +267,15 @@ def product_catalog(spark: SparkSession, root: str, compound_config: DataFrame |
                                         t.adm_sucursal, compound_config, images, catalog_name)
 
 
+def duplicate_products(spark: SparkSession, root: str) -> DataFrame:
+    return product_ops.duplicate_products(Tables(spark, root).inv_producto)
+
+
+def price_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return product_ops.price_benchmark(t.inv_producto, t.inv_producto_sucursal)
+
+
 # --- back office -------------------------------------------------------------------------------
 
 def supplier_list(spark: SparkSession, root: str) -> DataFrame:
@@ -292,6 +320,10 @@ def reference_audit(spark: SparkSession, root: str, output: str | None = None) -
     return audit_ops.reference_counts(values)
 
 
+def invoice_number_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit_ops.invoice_number_audit(Tables(spark, root).transacion_encabezado)
+
+
 # --- companies and control tables --------------------------------------------------------------
 
 def active_companies(spark: SparkSession, root: str) -> DataFrame:

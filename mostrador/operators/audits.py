@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.operators.payments import is_approved
@@ -101,3 +101,34 @@ def payment_audit(status: DataFrame, intents: DataFrame) -> DataFrame:
                     (~unknown & ~F.col("valor").eqNullSafe(F.col("amount"))).alias("amount_differs"),
                     F.coalesce("again", F.lit(False)).alias("paid_again"))
             .where("unknown_code OR amount_differs OR paid_again"))
+
+
+# Numbers of one numbering that are searched for gaps together.
+NUMBERS = 1 << 20
+
+
+def invoice_number_audit(headers: DataFrame) -> DataFrame:
+    """Missing and repeated numbers in the invoice numbering of each company and series.
+
+    A number is the digits at the end of ``nFactura``, up to 18 of them, and the series what stands before it,
+    upper-cased; other values are left out. ``missing`` rows are the longest runs that no document has between the
+    lowest and the highest number, ``repeated`` rows the numbers that several documents have. Numbers are searched
+    in ranges, and only the first and last of each range meet across ranges, so a long numbering isn't one task.
+    """
+    trimmed = F.regexp_replace("nFactura", r"^\s+|\s+$", "")
+    digits = F.regexp_extract(trimmed, "([0-9]+)$", 1)
+    serie = F.upper(F.expr("substring(t, 1, length(t) - length(d))"))
+    series = [CO, "serie"]
+    numbers = (headers.select(CO, trimmed.alias("t"), digits.alias("d")).where("length(d) BETWEEN 1 AND 18")
+               .select(CO, serie.alias("serie"), F.col("d").cast("long").alias("n")).groupBy(*series, "n").agg(F.count("*").alias("total"))
+               .withColumn("part", F.floor(F.col("n") / NUMBERS)))
+    inside = Window.partitionBy(*series, "part").orderBy("n")
+    numbers = numbers.withColumn("before", F.lag("n").over(inside)).withColumn(
+        "edge", F.col("before").isNull() | F.lead("n").over(inside).isNull())
+    across = Window.partitionBy(*series, F.when(~F.col("edge"), F.col("part"))).orderBy("n")
+    numbers = numbers.withColumn("before", F.coalesce("before", F.lag("n").over(across)))
+    found = lambda kind, start, end, total: F.struct(F.lit(kind).alias("kind"), start.alias("desde"), end.alias("hasta"), total.alias("total"))
+    n, before = F.col("n"), F.col("before")
+    gap = F.when(n - before > 1, found("missing", before + 1, n - 1, n - before - 1))
+    again = F.when(F.col("total") > 1, found("repeated", n, n, F.col("total")))
+    return numbers.select(*series, F.explode(F.array_compact(F.array(gap, again))).alias("f")).select(*series, "f.*")

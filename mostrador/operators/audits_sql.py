@@ -28,3 +28,15 @@ SELECT r.id_empresa, relation, COUNT(*) AS total, COUNT(*) FILTER (r.v IS NULL)
 FROM refs r LEFT JOIN keys ON keys.id_empresa = r.id_empresa AND keys.k = r.k AND keys.v = r.v
 GROUP BY ALL
 """
+
+INVOICE_NUMBER_AUDIT_SQL = r"""
+WITH t AS (SELECT id_empresa, regexp_replace(nFactura, '^\s+|\s+$', '', 'g') AS t FROM transacion_encabezado),
+d AS (SELECT id_empresa, t, regexp_extract(t, '[0-9]+$') AS d FROM t),
+numbers AS (
+  SELECT id_empresa, UPPER(LEFT(t, LENGTH(t) - LENGTH(d))) AS serie, d::BIGINT AS n, COUNT(*) AS total
+  FROM d WHERE LENGTH(d) BETWEEN 1 AND 18 GROUP BY ALL),
+seen AS (SELECT *, LAG(n) OVER (PARTITION BY id_empresa, serie ORDER BY n) AS before FROM numbers)
+SELECT id_empresa, serie, 'missing' AS kind, before + 1 AS desde, n - 1 AS hasta, n - before - 1 AS total
+FROM seen WHERE n - before > 1
+UNION ALL SELECT id_empresa, serie, 'repeated', n, n, total FROM numbers WHERE total > 1
+"""

@@ -4,7 +4,8 @@ import pytest
 
 from compare import diff
 from mostrador import jobs
-from mostrador.operators import audits_sql, backoffice_sql, catalog_sql, parking_sql, payments_sql, sales_sql
+from mostrador.operators import (audits_sql, backoffice_sql, catalog_sql, figures_sql, parking_sql,
+                                 payments_sql, products_sql, sales_sql)
 from mostrador.plans import demand_sql, sales_report_sql
 
 CASES = [
@@ -44,15 +45,23 @@ CASES = [
     (jobs.replenishment_plan, backoffice_sql.REPLENISHMENT_PLAN_SQL),
     (jobs.reference_audit, audits_sql.REFERENCE_AUDIT_SQL),
     (jobs.payment_audit, payments_sql.PAYMENT_AUDIT_SQL),
+    (jobs.sales_summary, figures_sql.SALES_SUMMARY_SQL),
+    (jobs.tax_return, figures_sql.TAX_RETURN_SQL),
+    (jobs.duplicate_products, products_sql.DUPLICATE_PRODUCTS_SQL),
+    (jobs.price_benchmark, products_sql.PRICE_BENCHMARK_SQL),
+    (jobs.invoice_number_audit, audits_sql.INVOICE_NUMBER_AUDIT_SQL),
 ]
 
 
+# Rounded amounts may differ by one cent where a decimal tie meets a double sum.
+ROUNDED = {jobs.sales_report, jobs.daily_sales, jobs.demand_features, jobs.calendar_fill, jobs.demand_series}
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, job, sql):
-    # Rounded amounts may differ by one cent where a decimal tie meets a double sum.
-    assert diff(job(spark, data_root), sql, data_root, absol=0.011) == []
+    assert diff(job(spark, data_root), sql, data_root, absol=0.011 if job in ROUNDED else 1e-6) == []
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_root, job, sql):
-    assert diff(job(spark, odd_root), sql, odd_root, absol=0.011) == []
+    assert diff(job(spark, odd_root), sql, odd_root, absol=0.011 if job in ROUNDED else 1e-6) == []
