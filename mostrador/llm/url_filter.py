@@ -4,6 +4,10 @@ Labelled pages are transactions: the tokens of their URL, plus one item for a ba
 finds frequent token combinations; those that imply the bad label with enough confidence and support
 become blocking rules. Rules match through an inverted index from tokens to rules: a page that has as
 many of a rule's tokens as the rule needs is blocked.
+
+The number of combinations doubles with every token that goes along with the others. Two kinds of token can be
+taken out beforehand without losing a rule: those that too few bad pages have, and all but one of the tokens that
+occur on exactly the same labelled pages.
 """
 
 from __future__ import annotations
@@ -48,21 +52,40 @@ def host_rule(host: Column, path: Column, rules=HOST_RULES) -> Column:
     return found
 
 
+def token_groups(known: DataFrame, least: float) -> DataFrame:
+    """``token, item`` for the tokens of ``known(page_id, tokens, bad)`` that at least ``least`` bad pages have.
+
+    Tokens on exactly the same pages share an item, the first of them: a rule that needs one of them is as frequent
+    and telling as with any other or all of them.
+    """
+    same = [F.count("*").alias("n"), *(F.sum(F.xxhash64("page_id", F.lit(i)).cast("decimal(20,0)")).alias(f"h{i}") for i in (1, 2))]
+    tokens = (known.select("page_id", "bad", F.explode("tokens").alias("token")).groupBy("token")
+              .agg(*same, F.count_if("bad").alias("n_bad")).where(F.col("n_bad") >= least))
+    first = tokens.groupBy("n", "h1", "h2").agg(F.min("token").alias("item"))
+    return tokens.join(first, ["n", "h1", "h2"]).select("token", "item")
+
+
 def mined_rules(pages: DataFrame, labels: DataFrame, support: float = SUPPORT,
                 confidence: float = CONFIDENCE) -> DataFrame:
-    """``rule_id, token, n_tokens``: the inverted index of blocking rules learnt from ``labels``.
+    """``rule_id, item, n_items, token``: the inverted index of blocking rules learnt from ``labels``.
 
-    ``labels`` marks a page bad by ``quality`` 0 or ``toxic`` 1. Without labelled pages, or when no
-    combination is frequent and telling enough, the index is empty.
+    A rule fits a page that has a token of each of its ``n_items`` items. ``labels`` marks a page bad by
+    ``quality`` 0 or ``toxic`` 1. Without labelled pages, or when no combination is frequent and telling enough,
+    the index is empty.
     """
     bad = labels.groupBy(F.col("doc_id").alias("page_id")).agg(
         F.max((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).alias("bad"))
-    known = pages.join(bad, "page_id").select(F.when(
-        F.col("bad"), F.array_append("tokens", BAD)).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(staged(known, "url-items"))
-    found = model.associationRules.where(F.array_contains("consequent", BAD))
-    return staged(found.select(F.sort_array("antecedent").alias("tokens")).select(
-        F.xxhash64("tokens").alias("rule_id"), F.explode("tokens").alias("token"), F.size("tokens").alias("n_tokens")), "url-rules")
+    known = staged(pages.groupBy("page_id").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+                   .join(bad, "page_id"), "labelled-urls")
+    groups = staged(token_groups(known, support * known.count()), "url-tokens")
+    items = (known.select("page_id", F.explode("tokens").alias("token")).join(groups, "token")
+             .groupBy("page_id").agg(F.collect_set("item").alias("found")))
+    found = F.coalesce("found", F.array().cast("array<string>"))
+    baskets = known.join(items, "page_id", "left").select(F.when(F.col("bad"), F.array_append(found, BAD)).otherwise(found).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(staged(baskets, "url-items"))
+    rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.sort_array("antecedent").alias("items"))
+    return staged(rules.select(F.xxhash64("items").alias("rule_id"), F.explode("items").alias("item"), F.size("items").alias("n_items"))
+                  .join(groups, "item"), "url-rules")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -77,8 +100,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
         "tokens", url_tokens(F.col("host"), F.col("path")))
     index = mined_rules(rows, labels)
     hits = (rows.where("fixed IS NULL").select("page_id", F.explode("tokens").alias("token")).distinct()
-            .join(index, "token").groupBy("page_id", "rule_id", "n_tokens").count()
-            .where("count = n_tokens").select("page_id").distinct().withColumn("mined", F.lit(True)))
+            .join(index, "token").groupBy("page_id", "rule_id", "n_items").agg(F.count_distinct("item").alias("n"))
+            .where("n = n_items").select("page_id").distinct().withColumn("mined", F.lit(True)))
     mined = F.when(F.col("mined"), F.lit("block")).otherwise(F.lit("allow"))
     return rows.join(hits, "page_id", "left").select(
         "page_id", "host", "path", F.col("fixed.rule").alias("rule"),

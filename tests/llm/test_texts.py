@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -153,6 +154,38 @@ def test_url_rules(spark):
     assert {got[i]["verdict"] for i in range(20, 40)} == {"block"} and {got[i]["verdict"] for i in range(40, 70)} == {"allow"}
 
 
+def plain_rules(pages, support, confidence):
+    """Every set of tokens that is frequent among bad pages and telling enough, from ``(tokens, bad)`` of all pages."""
+    words = sorted(set().union(*(t for t, _ in pages)))
+    sets = (frozenset(c) for n in range(1, len(words) + 1) for c in combinations(words, n))
+    held = {s: [bad for tokens, bad in pages if s <= tokens] for s in sets}
+    return [s for s, bad in held.items() if sum(bad) >= support * len(pages) and sum(bad) >= confidence * len(bad)]
+
+
+def test_mined_rules_block_what_all_combinations_would(spark):
+    rng, words = np.random.default_rng(8), list("abcdefgh")
+    # a and b always come together among the labelled pages, but not elsewhere.
+    draw = lambda: {w for w in words[1:] if rng.random() < 0.4}
+    known = [(t | ({"a"} if "b" in t else set()), bool(rng.random() < (0.9 if {"b", "c"} <= t else 0.3))) for t in (draw() for _ in range(120))]
+    other = [{w for w in words if rng.random() < 0.3} for _ in range(200)]
+    every = [t for t, _ in known] + other
+    pages = spark.createDataFrame([(i, sorted(t)) for i, t in enumerate(every)], "page_id long, tokens array<string>")
+    labels = spark.createDataFrame([(i, int(not bad), 0) for i, (_, bad) in enumerate(known)], "doc_id long, quality int, toxic int")
+    rules = {}
+    for r in url_filter.mined_rules(pages, labels, 0.05, 0.7).collect():
+        rules.setdefault(r["rule_id"], {}).setdefault(r["item"], set()).add(r["token"])
+    want = plain_rules(known, 0.05, 0.7)
+    assert want and [any(s <= t for s in want) for t in every] == [any(all(x & t for x in r.values()) for r in rules.values()) for t in every]
+
+
+def test_many_words_shared_by_all_pages_are_mined_as_one(spark):
+    path = "/".join(f"w{chr(97 + i)}" for i in range(25))
+    pages = spark.createDataFrame([(i, f"http://h.example.com/{path}/{'bad' if i % 2 else 'good'}/{i}") for i in range(400)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(0, 300)], "doc_id long, quality int, toxic int")
+    got = url_filter.judge_urls(pages, labels).where("verdict = 'block'").select("page_id").collect()
+    assert {r[0] for r in got} == set(range(1, 400, 2))
+
+
 def test_insults_are_found_when_letters_are_put_in_between():
     """The insult is made up for the test."""
     texts = [prose(i, 40) + (" grumblox " if i % 4 == 0 else " ") + prose(i + 500, 40) for i in range(200)]
