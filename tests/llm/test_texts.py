@@ -93,6 +93,28 @@ def test_benchmark_items_inside_documents(docs, rows, spark, empty):
     assert decontamination.contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    """Every item with at least 80% of its runs in a document, by comparing words; made-up items and texts."""
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(list("abcde"), int(n))) for n in rng.integers(0, 60, 60)]
+    items = [" ".join(rng.choice(list("ABCDE"), int(n))) for n in rng.integers(1, 12, 60)] + ["a, b! c", None, "?"]
+
+    def plain_runs(text, n):
+        words = [w for w in (text or "").lower().replace(",", "").replace("!", "").replace("?", "").split()]
+        return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
+
+    want = set()
+    for k, item in enumerate(items):
+        n = min(5, len((item or "").replace("?", "").split()))
+        for i, text in enumerate(texts):
+            whole = plain_runs(item, n)
+            if whole and len(whole & plain_runs(text, n)) >= 0.8 * len(whole):
+                want.add((i, k))
+    got = decontamination.contained_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
+
+
 def test_passages_that_start_earlier_are_cut(docs, rows, empty):
     seen, expected = set(), {}
     for i, text, *_ in rows:
