@@ -22,6 +22,20 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((h >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
 
 
+def in_own_tasks(rows: DataFrame, parts: int) -> DataFrame:
+    """``rows`` with each value of ``part`` (0 to ``parts`` - 1) in a task of its own, adding the column ``task``.
+
+    Spark deals rows by a hash, which would put several parts into some tasks and none into others. So each part
+    gets a number whose hash leads to its own task.
+    """
+    number = F.col("id").cast("int")
+    free = rows.sparkSession.range(32 * parts).groupBy(F.pmod(F.hash(number), F.lit(parts)).alias("to")).agg(F.min(number).alias("n"))
+    found = {r["to"]: r["n"] for r in free.collect()}
+    # Hardly ever does a task have no number among so many; its part then shares another one's.
+    numbers = F.array(*(F.lit(found.get(p, p)) for p in range(parts)))
+    return rows.withColumn("task", F.get(numbers, F.col("part"))).repartition(parts, "task")
+
+
 class HashTable:
     """Rows ``(part, key, value columns)``, unique by key, as one key and one value file per part.
 

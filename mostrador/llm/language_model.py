@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from mostrador.llm.common import table
-from mostrador.llm.hash_table import HashTable, part_of
+from mostrador.llm.hash_table import HashTable, in_own_tasks, part_of
 
 # Texts are taken in runs of about this many characters.
 RUN = 8_000_000
 LEAST = 2
+# Two numbers of words share 64 bits, of which one is the sign; two numbers stand for rare words and the start.
+MOST_WORDS = (1 << 31) - 2
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -43,7 +45,7 @@ def _counted(keys: np.ndarray, parts: int) -> pd.DataFrame:
 
 
 def _summed(rows: DataFrame, parts: int) -> DataFrame:
-    return rows.repartition(parts, "part").groupBy("part", "key").agg(F.sum("n").alias("n"))
+    return in_own_tasks(rows, parts).groupBy("task", "part", "key").agg(F.sum("n").alias("n"))
 
 
 def discounts(times: dict[int, int]) -> np.ndarray:
@@ -109,7 +111,22 @@ def train(docs: DataFrame) -> LanguageModel:
             ids, _ = word_ids(words, hashes)
             yield _counted(previous(ids, starts, len(words)) << 32 | ids, parts)
 
-    pairs = HashTable(_summed(texts.mapInPandas(pairs_of, rows), parts), ["n"], "<u4", parts)
+    def totals(rows: DataFrame) -> dict[int, int]:
+        return {r["n"]: r["m"] for r in rows.groupBy("n").agg(F.sum("m").alias("m")).collect()}
+
+    def counts_of(batches):
+        for batch in batches:
+            for p in batch["part"]:
+                n = words._mapped[p][1][:, 0]
+                yield pd.DataFrame({"n": [0, 1], "m": [int(n.sum()), int((n < LEAST).sum())]})
+
+    sums_of_words = totals(words.manifest.select("part").mapInPandas(counts_of, "n long, m long"))
+    tokens, rare = sums_of_words.get(0, 0), sums_of_words.get(1, 0)
+    if len(words) >= MOST_WORDS:
+        raise ValueError(f"{len(words):,} different words are more than the {MOST_WORDS:,} that pairs can be numbered with")
+    # No pair is more frequent than all tokens together.
+    count = "<u4" if tokens < 1 << 32 else "<i8"
+    pairs = HashTable(_summed(texts.mapInPandas(pairs_of, rows), parts), ["n"], count, parts)
 
     def sums(batches):
         """Of every part of the pairs: by first word the count and its kinds, by second word its kinds."""
@@ -130,17 +147,14 @@ def train(docs: DataFrame) -> LanguageModel:
                 n, m = np.unique(np.minimum(pairs._mapped[p][1][:, 0], 5), return_counts=True)
                 yield pd.DataFrame({"n": n.astype(np.int64), "m": m})
 
-    def totals(rows: DataFrame) -> dict[int, int]:
-        return {r["n"]: r["m"] for r in rows.groupBy("n").agg(F.sum("m").alias("m")).collect()}
-
     files = pairs.manifest.select("part").repartition(parts, "part")
     pair_discounts = discounts(totals(files.mapInPandas(times, "n long, m long")))
     by_word = files.mapInPandas(sums, "key long, n long, n1 long, n2 long, n3 long, kinds long").groupBy("key").agg(
         *(F.sum(c).alias(c) for c in ("n", "n1", "n2", "n3", "kinds")))
     left = sum(F.col(f"n{k}") * float(pair_discounts[k]) for k in (1, 2, 3))
     part = F.pandas_udf(lambda keys: pd.Series(part_of(keys.to_numpy(), parts)), "int")
-    contexts = HashTable(by_word.select(part("key").alias("part"), "key", F.col("n").alias("total"), left.alias("left"), "kinds")
-                         .repartition(parts, "part"), ["total", "left", "kinds"], "<f8", parts)
+    contexts = HashTable(in_own_tasks(by_word.select(part("key").alias("part"), "key", F.col("n").alias("total"), left.alias("left"), "kinds"),
+                                      parts), ["total", "left", "kinds"], "<f8", parts)
 
     def kinds_of(batches):
         for batch in batches:
@@ -150,16 +164,8 @@ def train(docs: DataFrame) -> LanguageModel:
                 yield pd.DataFrame({"n": n, "m": m})
 
     word_discounts = discounts(spread := totals(contexts.manifest.select("part").mapInPandas(kinds_of, "n long, m long")))
-
-    def counts_of(batches):
-        for batch in batches:
-            for p in batch["part"]:
-                n = words._mapped[p][1][:, 0]
-                yield pd.DataFrame({"n": [0, 1], "m": [int(n.sum()), int((n < LEAST).sum())]})
-
-    seen = totals(words.manifest.select("part").mapInPandas(counts_of, "n long, m long"))
     held = sum(word_discounts[min(k, 3)] * m for k, m in spread.items() if k)
-    return LanguageModel(words, pairs, contexts, seen.get(0, 0), seen.get(1, 0), pair_discounts, word_discounts,
+    return LanguageModel(words, pairs, contexts, tokens, rare, pair_discounts, word_discounts,
                          max(1, len(pairs)), (held / max(1, len(pairs)) or 1.0) / (len(contexts) + 1))
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mostrador.llm import (decontamination, language_model, mixing, repeats, sharding, simhash, token_files,
+from mostrador.llm import (decontamination, hash_table, language_model, mixing, repeats, sharding, simhash, token_files,
                            toxicity, url_filter)
 from mostrador.llm.common import components
 
@@ -220,6 +221,25 @@ def test_insults_are_found_when_letters_are_put_in_between():
     assert toxicity.train([None, "clean"], [0, 0]).score("grumblox") < 0.7
 
 
+def test_known_tokens_and_base_score_follow_from_the_counts(rows, docs):
+    """Training sees every other document; every token's count is taken by hand."""
+    tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t, *_ in rows}
+    learnt = Counter(w for i, ws in tokens.items() if i % 2 for w in ws)
+    model = language_model.train(docs.where("doc_id % 2 = 1"))
+    got = {r["doc_id"]: r for r in language_model.score_texts(docs, model).collect()}
+    assert model.tokens == learnt.total() and model.rare == sum(n == 1 for n in learnt.values())
+    for i, ws in tokens.items():
+        base = sum(np.log10((learnt[w] + 1) / (learnt.total() + len(learnt) + 1)) for w in ws)
+        assert (got[i]["n_tokens"], got[i]["n_known"]) == (len(ws), sum(learnt[w] > 0 for w in ws))
+        assert got[i]["base_score"] == pytest.approx(base)
+
+
+def test_parts_have_tasks_of_their_own(spark):
+    rows = spark.range(1000).selectExpr("CAST(id % 200 AS int) AS part")
+    dealt = hash_table.in_own_tasks(rows, 200).select("part", F.spark_partition_id().alias("at")).distinct().collect()
+    assert len(dealt) == len({r["at"] for r in dealt}) == 200
+
+
 def test_language_model_is_a_distribution(spark, docs, empty):
     model = language_model.train(docs)
     words = {w for r in docs.collect() for w in (r["text"] or "").encode().lower().split()} | {b"", b"unseen"}
