@@ -1,9 +1,13 @@
-"""Text scores from an interpolated modified Kneser-Ney model of word pairs.
+"""Text scores from an interpolated modified Kneser-Ney model of word triples.
 
-Spark counts words, then pairs of words, and writes both as sorted hash arrays that the workers
+Spark counts words, then pairs, then triples of words, and writes them as sorted hash arrays that the workers
 memory-map to score texts. A word seen once in training counts as a rare word, as does an unseen one;
 the rare words' probability is shared among all of them. A text's first word follows a start mark and
 its last is followed by an end mark.
+
+Triples seen once are left to the pairs, as usual for the highest order, and need not be shuffled: a triple can only
+come again if both of its pairs do. How many different words precede a pair, which is what pairs count for below
+triples, is the pair's count less the repeats of its triples.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mostrador.llm.common import table
+from mostrador.llm.common import staged, table
 from mostrador.llm.hash_table import HashTable, in_own_tasks, part_of
 
 # Texts are taken in runs of about this many characters.
@@ -61,9 +65,12 @@ def discounts(times: dict[int, int]) -> np.ndarray:
 class LanguageModel:
     words: HashTable
     pairs: HashTable
+    triples: HashTable
+    around: HashTable
     contexts: HashTable
     tokens: int
     rare: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     kinds: int
@@ -73,16 +80,28 @@ class LanguageModel:
         """Per token: training count, base log10 probability and the model's log10 probability."""
         ids, counts = word_ids(self.words, hashes)
         base = np.log10((counts + 1) / (self.tokens + len(self.words) + 1))
-        before = previous(ids, starts, len(self.words))
-        pair, where = np.unique(before << 32 | ids, return_inverse=True)
-        seen = self.pairs.find(pair)[1][:, 0].astype(np.float64)
+        pairs = pair_keys(ids, starts, len(self.words))
+        pair, where = np.unique(pairs, return_inverse=True)
+        times = self.pairs.find(pair)[1][:, 0].astype(np.float64)
+        repeats, kept = self.around.find(pair)[1].T
+        seen = times - repeats
         total, left, _ = self.contexts.find(pair >> 32)[1].astype(np.float64).T
         follows = self.contexts.find(pair & 0xFFFFFFFF)[1][:, 2].astype(np.float64)
         spread = np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / self.kinds + self.floor
         own = np.maximum(seen - self.pair_discounts[np.minimum(seen, 3).astype(int)], 0)
         known = total > 0
-        p = np.where(known, (own + left * spread) / np.where(known, total, 1), spread)
-        return counts, base, np.log10(p)[where] - np.where(ids == len(self.words), np.log10(self.rare + 1), 0)
+        p = np.where(known, (own + left * spread) / np.where(known, total, 1), spread)[where]
+
+        # A pair that no triple was kept for leaves all to the lower order.
+        last = np.roll(where, 1)
+        after = kept[last] > 0
+        after[starts] = False
+        at = np.flatnonzero(after)
+        last = last[at]
+        seen = self.triples.find(triple_keys(pairs[at - 1], ids[at]))[1][:, 0]
+        own = np.maximum(seen - self.triple_discounts[np.minimum(seen, 3)], 0)
+        p[at] = (own + (times[last] - kept[last]) * p[at]) / times[last]
+        return counts, base, np.log10(p) - np.where(ids == len(self.words), np.log10(self.rare + 1), 0)
 
 
 def word_ids(words: HashTable, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,14 +111,23 @@ def word_ids(words: HashTable, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.where(counts[:, 0] >= LEAST, places, len(words))[where], counts[where, 0]
 
 
-def previous(ids: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+def pair_keys(ids: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+    """Every word's number behind that of the word before it."""
     before = np.roll(ids, 1)
     before[starts] = words + 1
-    return before
+    return before << 32 | ids
+
+
+def triple_keys(pairs: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Hashes of pairs with the word that follows each."""
+    h = pairs.astype(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        h = (h ^ h >> np.uint64(shift)) * np.uint64(factor)
+    return ((h ^ h >> np.uint64(31)) + ids.astype(np.uint64)).view(np.int64)
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Count the words and word pairs of all ``docs(text)``; null and empty texts are just an end mark."""
+    """Count the words, pairs and triples of all ``docs(text)``; null and empty texts are just an end mark."""
     spark, texts = docs.sparkSession, docs.select("text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = "part int, key long, n long"
@@ -109,7 +137,19 @@ def train(docs: DataFrame) -> LanguageModel:
     def pairs_of(batches):
         for _, hashes, starts in _runs(batches):
             ids, _ = word_ids(words, hashes)
-            yield _counted(previous(ids, starts, len(words)) << 32 | ids, parts)
+            yield _counted(pair_keys(ids, starts, len(words)), parts)
+
+    def triples_of(batches):
+        for _, hashes, starts in _runs(batches):
+            ids, _ = word_ids(words, hashes)
+            keys = pair_keys(ids, starts, len(words))
+            pair, where = np.unique(keys, return_inverse=True)
+            again = (pairs.find(pair)[1][:, 0] >= LEAST)[where]
+            both = again & np.roll(again, 1)
+            both[starts] = False
+            at = np.flatnonzero(both)
+            _, first, n = np.unique(triple_keys(keys[at - 1], ids[at]), return_index=True, return_counts=True)
+            yield pd.DataFrame({"pair": keys[at[first] - 1], "word": ids[at[first]], "n": n})
 
     def totals(rows: DataFrame) -> dict[int, int]:
         return {r["n"]: r["m"] for r in rows.groupBy("n").agg(F.sum("m").alias("m")).collect()}
@@ -128,12 +168,36 @@ def train(docs: DataFrame) -> LanguageModel:
     count = "<u4" if tokens < 1 << 32 else "<i8"
     pairs = HashTable(_summed(texts.mapInPandas(pairs_of, rows), parts), ["n"], count, parts)
 
+    part = F.pandas_udf(lambda keys: pd.Series(part_of(keys.to_numpy(), parts)), "int")
+    kept = staged(texts.mapInPandas(triples_of, "pair long, word long, n long").groupBy("pair", "word").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= LEAST), "triples")
+    often = {r["n"]: r for r in kept.groupBy(F.least("n", F.lit(5)).alias("n")).agg(F.count("*").alias("m"), F.sum("n").alias("all")).collect()}
+    # All places of triples but those of kept ones hold a triple seen once.
+    once = tokens - texts.count() - sum(r["all"] for r in often.values())
+    triple_discounts = discounts({1: once} | {n: r["m"] for n, r in often.items()})
+    key = F.pandas_udf(lambda p, w: pd.Series(triple_keys(p.to_numpy(), w.to_numpy())), "long")
+    triples = HashTable(in_own_tasks(kept.select(key("pair", "word").alias("key"), "n").select(part("key").alias("part"), "key", "n"), parts),
+                        ["n"], "<i8", parts)
+    # Of every pair: the repeats of triples that end with it, and what the triples that start with it keep.
+    own = F.col("n") - F.get(F.array(*(F.lit(float(d)) for d in triple_discounts)), F.least("n", F.lit(3)).cast("int"))
+    ending = F.shiftleft(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)), 32).bitwiseOR(F.col("word"))
+    sides = kept.select(F.inline(F.array(
+        F.struct(ending.alias("key"), (F.col("n") - 1).cast("double").alias("repeats"), F.lit(0.0).alias("kept")),
+        F.struct(F.col("pair").alias("key"), F.lit(0.0).alias("repeats"), own.alias("kept")))))
+    around = HashTable(in_own_tasks(sides.groupBy("key").agg(F.sum("repeats").alias("repeats"), F.sum("kept").alias("kept")).select(
+        part("key").alias("part"), "key", "repeats", "kept"), parts), ["repeats", "kept"], "<f8", parts)
+
+    def preceding(p: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a part, and how many different words precede each; after a start mark, its count."""
+        keys, n = pairs._mapped[p]
+        return keys, n[:, 0].astype(np.int64) - around.find(keys)[1][:, 0].astype(np.int64)
+
     def sums(batches):
         """Of every part of the pairs: by first word the count and its kinds, by second word its kinds."""
         for batch in batches:
             for p in batch["part"]:
-                keys, n = pairs._mapped[p]
-                n, first = n[:, 0].astype(np.int64), keys >> 32
+                keys, n = preceding(p)
+                first = keys >> 32
                 start = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
                 out = {"key": first[start], "n": np.add.reduceat(n, start)}
                 out |= {f"n{k}": np.add.reduceat((np.minimum(n, 3) == k).astype(np.int64), start) for k in (1, 2, 3)}
@@ -144,15 +208,14 @@ def train(docs: DataFrame) -> LanguageModel:
     def times(batches):
         for batch in batches:
             for p in batch["part"]:
-                n, m = np.unique(np.minimum(pairs._mapped[p][1][:, 0], 5), return_counts=True)
-                yield pd.DataFrame({"n": n.astype(np.int64), "m": m})
+                n, m = np.unique(np.minimum(preceding(p)[1], 5), return_counts=True)
+                yield pd.DataFrame({"n": n, "m": m})
 
     files = pairs.manifest.select("part").repartition(parts, "part")
     pair_discounts = discounts(totals(files.mapInPandas(times, "n long, m long")))
     by_word = files.mapInPandas(sums, "key long, n long, n1 long, n2 long, n3 long, kinds long").groupBy("key").agg(
         *(F.sum(c).alias(c) for c in ("n", "n1", "n2", "n3", "kinds")))
     left = sum(F.col(f"n{k}") * float(pair_discounts[k]) for k in (1, 2, 3))
-    part = F.pandas_udf(lambda keys: pd.Series(part_of(keys.to_numpy(), parts)), "int")
     contexts = HashTable(in_own_tasks(by_word.select(part("key").alias("part"), "key", F.col("n").alias("total"), left.alias("left"), "kinds"),
                                       parts), ["total", "left", "kinds"], "<f8", parts)
 
@@ -165,7 +228,7 @@ def train(docs: DataFrame) -> LanguageModel:
 
     word_discounts = discounts(spread := totals(contexts.manifest.select("part").mapInPandas(kinds_of, "n long, m long")))
     held = sum(word_discounts[min(k, 3)] * m for k, m in spread.items() if k)
-    return LanguageModel(words, pairs, contexts, tokens, rare, pair_discounts, word_discounts,
+    return LanguageModel(words, pairs, triples, around, contexts, tokens, rare, triple_discounts, pair_discounts, word_discounts,
                          max(1, len(pairs)), (held / max(1, len(pairs)) or 1.0) / (len(contexts) + 1))
 
 

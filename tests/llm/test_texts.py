@@ -234,6 +234,53 @@ def test_known_tokens_and_base_score_follow_from_the_counts(rows, docs):
         assert got[i]["base_score"] == pytest.approx(base)
 
 
+def plain_model(texts):
+    """Log10 probability of a text by word triples, pairs and words, each count taken from its definition."""
+    split = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    counts = Counter(w for ws in split for w in ws)
+    rare = {w for w, n in counts.items() if n == 1}
+
+    def marked(ws):
+        return ["start", *("rare" if w in rare or w not in counts else w for w in ws)]
+
+    runs = [marked(ws) for ws in split]
+    triples = Counter(t for ws in runs for t in zip(ws, ws[1:], ws[2:]))
+    pairs = Counter((v, w) for _, v, w in set(triples)) + Counter((ws[0], ws[1]) for ws in runs)
+    kinds = Counter(w for _, w in pairs)
+    d3, d2, d1 = (language_model.discounts(Counter(c.values())) for c in (triples, pairs, kinds))
+
+    def kept(n, d):
+        return max(n - d[min(n, 3)], 0)
+
+    floor = (1 - sum(kept(n, d1) for n in kinds.values()) / len(pairs)) / (len(kinds) + 2)
+
+    def score(text):
+        ws, total = marked([*(text or "").encode().lower().split(), b""]), 0
+        for i, w in enumerate(ws[1:], 1):
+            p = kept(kinds[w], d1) / len(pairs) + floor
+            after = {x: n for (v, x), n in pairs.items() if v == ws[i - 1]}
+            if after:
+                own = {x: kept(n, d2) for x, n in after.items()}
+                p = (own.get(w, 0) + (sum(after.values()) - sum(own.values())) * p) / sum(after.values())
+            after = {x: n for (u, v, x), n in triples.items() if i > 1 and (u, v) == (ws[i - 2], ws[i - 1])}
+            if after:
+                own = {x: kept(n, d3) for x, n in after.items() if n > 1}
+                p = (own.get(w, 0) + (sum(after.values()) - sum(own.values())) * p) / sum(after.values())
+            total += np.log10(p) - (np.log10(len(rare) + 1) if w == "rare" else 0)
+        return total
+
+    return score
+
+
+def test_scores_follow_the_plain_model(rows, docs):
+    """The repeated sentences give triples of every count."""
+    texts = [t for i, t, *_ in rows if i % 2]
+    got = language_model.score_texts(docs, language_model.train(docs.where("doc_id % 2 = 1"))).collect()
+    score, own = plain_model(texts), {i: t for i, t, *_ in rows}
+    for r in got:
+        assert r["score"] == pytest.approx(score(own[r["doc_id"]])), r["doc_id"]
+
+
 def test_parts_have_tasks_of_their_own(spark):
     rows = spark.range(1000).selectExpr("CAST(id % 200 AS int) AS part")
     dealt = hash_table.in_own_tasks(rows, 200).select("part", F.spark_partition_id().alias("at")).distinct().collect()
