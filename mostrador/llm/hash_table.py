@@ -86,7 +86,8 @@ class HashTable:
         """Place in the table (-1: missing) and values (0: missing) of every key."""
         places, values = np.full(len(keys), -1, np.int64), np.zeros((len(keys), self.width), self.dtype)
         part = part_of(keys, self.parts)
-        order = np.lexsort((keys, part))
+        # Numbers of 16 bits are sorted in linear time; within a part, sorted keys stay sorted.
+        order = np.argsort(part.astype(np.uint16) if self.parts <= 1 << 16 else part, kind="stable")
         ends = np.searchsorted(part[order], np.arange(self.parts + 1))
         for p, held in enumerate(self._mapped):
             own = order[ends[p]:ends[p + 1]]
