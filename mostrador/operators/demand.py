@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.rounding import round_half_away
@@ -43,23 +43,30 @@ def cutoff_date(as_of: dt.date, months: int):
 
 def lookback_window(keys: DataFrame, first_sale: DataFrame, as_of: dt.date | str,
                     months: int) -> DataFrame:
-    """Per key: first sale day, window start (later of cutoff and first sale), window end, days."""
+    """Per key: first sale day, window start (later of cutoff and first sale), window end, days.
+
+    Further columns of ``first_sale`` are kept.
+    """
     months = check_lookback(months)
     as_of = _as_date(as_of)
-    fs = first_sale.select(*SERIES_KEY, F.to_date("first_sale").alias("first_sale"))
+    fs = first_sale.withColumn("first_sale", F.to_date("first_sale"))
+    more = [c for c in fs.columns if c not in (*SERIES_KEY, "first_sale")]
     start = F.greatest(cutoff_date(as_of, months), F.col("first_sale"))
     end = F.date_sub(F.lit(as_of), 1)
     days = F.datediff(F.col("window_end"), F.col("window_start")) + 1
     return (keys.join(fs, SERIES_KEY, "left")
             .select(*SERIES_KEY, "first_sale", start.alias("window_start"),
-                    end.alias("window_end"))
+                    end.alias("window_end"), *more)
             .withColumn("days", F.when(F.col("window_start") > F.col("window_end"), 0)
                         .otherwise(days).cast("int")))
 
 
-def first_sale_days(sums: DataFrame) -> DataFrame:
-    """Earliest sale day per key from per-day sums (each summed day holds a counting line)."""
-    return sums.groupBy(*SERIES_KEY).agg(F.min("sale_date").alias("first_sale"))
+def first_sale_days(sums: DataFrame, *also: Column) -> DataFrame:
+    """Earliest sale day per key from per-day sums (each summed day holds a counting line).
+
+    ``also`` holds further aggregates of the key's days.
+    """
+    return sums.groupBy(*SERIES_KEY).agg(F.min("sale_date").alias("first_sale"), *also)
 
 
 def explode_days(windows: DataFrame, start: str = "window_start", end: str = "window_end"

@@ -2,8 +2,9 @@
 
 One job answers for every company, branch and product: headers and lines are joined and summed
 per key and day once (partial aggregation before the shuffle, so a product on many tickets costs
-one row per day after the map side), the first-sale day comes from those per-day sums, and each
-key's window of days is generated and left-joined to its sums.
+one row per day after the map side). Until the last step a series is one row that holds its days
+with sales, at most 366. The days between them are generated where that row lies, so the full
+calendar is never shuffled or joined.
 """
 
 from __future__ import annotations
@@ -13,47 +14,67 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.demand import (SERIES_KEY, _as_date, check_lookback, cutoff_date,
-                                        explode_days, first_sale_days, impute_avg_price,
-                                        lookback_window, series_keys)
+from mostrador.operators.demand import (SERIES_KEY, _as_date, check_lookback, cutoff_date, first_sale_days,
+                                        impute_avg_price, lookback_window, series_keys)
 from mostrador.operators.sales import counting_lines, daily_sums, finish_daily, to_features
+from mostrador.session import staged
 
 SERIES_COLUMNS = ["id_empresa", "id_sucursal", "id_producto", "ds", "y", "total_price",
                   "avg_price", "avg_discount", "num_promotions", "num_discounts",
                   "promotions_flag", "discounts_flag"]
 
 
-def demand_series(branch_rows: DataFrame, headers: DataFrame, lines: DataFrame,
-                  as_of: dt.date | str, months: int, impute: bool = False) -> DataFrame:
+# Days that one task generates and writes; it sorts them by company in memory.
+TASK_DAYS = 1_000_000
+
+
+def _by_company(series: DataFrame) -> DataFrame:
+    """Deal series with a column ``days`` so that a company's lie together and no task gets too many days."""
+    series = staged(series, "series")
+    days = series.agg(F.sum("days")).first()[0] or 0
+    return series.repartitionByRange(days // TASK_DAYS + 1, *SERIES_KEY)
+
+
+def demand_series(branch_rows: DataFrame, headers: DataFrame, lines: DataFrame, as_of: dt.date | str,
+                  months: int, impute: bool = False, by_company: bool = False) -> DataFrame:
     """One row per stocked key and day of its look-back window; days without sales are zeros.
 
-    ``impute=True`` also fills bad average prices from neighbouring days.
+    ``impute=True`` also fills bad average prices from neighbouring days. ``by_company=True`` stores
+    the days with sales first and deals the series to as many tasks as their calendar needs, with those of a
+    company together, as ``write_series`` wants them.
     """
     months = check_lookback(months)
     as_of = _as_date(as_of)
-    sums = daily_sums(counting_lines(headers, lines))
-    windows = lookback_window(series_keys(branch_rows), first_sale_days(sums), as_of, months)
-    in_window = sums.where((F.col("sale_date") >= cutoff_date(as_of, months))
-                           & (F.col("sale_date") < F.lit(as_of)))
-    feats = to_features(finish_daily(in_window))
-    z = F.lit(0.0)
-    zl = F.lit(0).cast("long")
-    out = (explode_days(windows).join(feats, SERIES_KEY + ["ds"], "left")
-           .select(*SERIES_KEY, "ds",
-                   F.coalesce("y", z).alias("y"),
-                   F.coalesce("total_price", z).alias("total_price"),
-                   F.coalesce("avg_price", z).alias("avg_price"),
-                   F.coalesce("avg_discount", z).alias("avg_discount"),
-                   F.coalesce("num_promotions", zl).alias("num_promotions"),
-                   F.coalesce("num_discounts", zl).alias("num_discounts"),
-                   F.coalesce("promotions_flag", F.lit(0)).alias("promotions_flag"),
-                   F.coalesce("discounts_flag", F.lit(0)).alias("discounts_flag")))
-    return impute_avg_price(out) if impute else out
+    values = SERIES_COLUMNS[4:]
+    sums = to_features(finish_daily(daily_sums(counting_lines(headers, lines)))).withColumnRenamed("ds", "sale_date")
+    in_window = (F.col("sale_date") >= cutoff_date(as_of, months)) & (F.col("sale_date") < F.lit(as_of))
+    sold = F.collect_list(F.when(in_window, F.struct(F.col("sale_date").alias("ds"), *values))).alias("sold")
+    series = lookback_window(series_keys(branch_rows), first_sale_days(sums, sold), as_of, months).where("days > 0")
+    if by_company:
+        series = _by_company(series)
+    # A span is a day with sales, or the first of the window, and the days without sales that follow it.
+    types = sums.select(*values).schema
+    first = F.struct(F.col("window_start").alias("ds"), *(F.lit(0).cast(f.dataType).alias(f.name) for f in types))
+    starts = F.concat(F.array(first), F.coalesce(F.array_sort("sold"), F.array()))
+    ends = F.concat(F.transform(F.array_sort("sold"), lambda day: F.date_sub(day["ds"], 1)), F.array("window_end"))
+    ends = F.coalesce(ends, F.array("window_end"))
+    spans = (series.select(*SERIES_KEY, F.explode(F.arrays_zip(starts.alias("day"), ends.alias("until"))).alias("span"))
+             .select(*SERIES_KEY, "span.day.*", "span.until").where("ds <= until"))
+    if impute:
+        spans = impute_avg_price(spans)
+    sale = F.col("ds") == F.col("start")
+    return (spans.withColumnRenamed("ds", "start")
+            .withColumn("ds", F.explode(F.sequence("start", "until")))
+            .select(*SERIES_KEY, "ds", *(
+                # A filled price holds until the next day with sales.
+                F.col(f.name) if impute and f.name == "avg_price"
+                else F.when(sale, F.col(f.name)).otherwise(F.lit(0).cast(f.dataType)).alias(f.name)
+                for f in types)))
 
 
 def write_series(series: DataFrame, path: str) -> None:
-    """Write series partitioned by company."""
-    series.hint("rebalance", "id_empresa").write.mode("overwrite").partitionBy("id_empresa").parquet(path)
+    """Write series partitioned by company. The rows of a company should lie together, or it gets many files."""
+    series.write.mode("overwrite").partitionBy("id_empresa").parquet(path)
 
 
 def demand_cache_refresh(spark: SparkSession, series: DataFrame, path: str,

@@ -31,6 +31,13 @@ def test_demand_series_has_no_cartesian_product(spark, data_root):
     assert "Generate explode" in p or "Generate" in p
 
 
+def test_calendar_days_are_generated_after_the_last_shuffle(spark, data_root):
+    series = jobs.demand_series(spark, data_root, write=False)
+    for df in (series,):
+        tree = plan(df).split("\n\n")[0]
+        assert "Generate" in tree and "Exchange" not in tree[:tree.index("Generate")]
+
+
 def test_catalog_jobs_stay_in_the_jvm(spark, data_root):
     for job in (jobs.catalog_page, jobs.price_and_tax, jobs.compound_options,
                 jobs.presentation_tiers, jobs.daily_sales):
