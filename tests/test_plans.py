@@ -5,6 +5,7 @@ import contextlib
 import io
 
 from mostrador import jobs
+from mostrador.plans import demand
 
 
 def plan(df) -> str:
@@ -33,7 +34,7 @@ def test_demand_series_has_no_cartesian_product(spark, data_root):
 
 def test_calendar_days_are_generated_after_the_last_shuffle(spark, data_root):
     series = jobs.demand_series(spark, data_root, write=False)
-    for df in (series,):
+    for df in (series, demand.demand_forecast(series, jobs.AS_OF)):
         tree = plan(df).split("\n\n")[0]
         assert "Generate" in tree and "Exchange" not in tree[:tree.index("Generate")]
 
