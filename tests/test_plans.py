@@ -5,6 +5,7 @@ import contextlib
 import io
 
 from mostrador import jobs
+from mostrador.operators.demand import impute_avg_price
 from mostrador.plans import demand
 
 
@@ -34,11 +35,19 @@ def test_demand_series_has_no_cartesian_product(spark, data_root):
 
 def test_calendar_days_are_generated_after_the_last_shuffle(spark, data_root):
     series = jobs.demand_series(spark, data_root, write=False)
-    for df in (series, demand.demand_forecast(series, jobs.AS_OF)):
+    for df in (series, demand.demand_forecast(series, jobs.AS_OF), jobs.impute_avg_price(spark, data_root)):
         tree = plan(df).split("\n\n")[0]
         assert "Generate" in tree and "Exchange" not in tree[:tree.index("Generate")]
 
 
+def test_prices_filled_before_the_calendar_equal_those_filled_after(spark, odd_root):
+    series = jobs.demand_series(spark, odd_root, write=False)
+    after = impute_avg_price(series).select("id_empresa", "id_sucursal", "id_producto", "ds", "y", "avg_price")
+    before = jobs.impute_avg_price(spark, odd_root)
+    assert before.where("avg_price > 0").count() > 0
+    assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
+
+
 def test_catalog_jobs_stay_in_the_jvm(spark, data_root):
     for job in (jobs.catalog_page, jobs.price_and_tax, jobs.compound_options,
                 jobs.presentation_tiers, jobs.daily_sales):
