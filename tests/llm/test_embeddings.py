@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mostrador.llm import embeddings
 from mostrador.llm.embeddings import linked_vectors
@@ -44,3 +45,23 @@ def test_pairs_in_a_dense_region_are_found(spark, monkeypatch, n):
     assert true.sum() >= n // 5 - 2
     assert got["n_links"].sum() == true.sum() and (got["n_links"] == true).all()
     assert (got["component_id"] == near.argmax(1)).all()
+
+
+def test_pairs_in_a_small_crowd_are_found(spark, monkeypatch):
+    """One vector in 25 lies in a crowd without links but for its pairs; small buckets take many passes."""
+    monkeypatch.setattr(embeddings, "PASS", 64)
+    monkeypatch.setattr(embeddings, "BLOCK", 128)
+    rng = np.random.default_rng(5)
+    n, crowd = 4000, 160
+    v = rng.standard_normal((n, 64))
+    v[:crowd] = v[:crowd] / 8 * 0.4 + np.eye(64)[0]
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    for i in range(0, crowd, 2):
+        aside = rng.standard_normal(64)
+        aside -= aside @ v[i] * v[i]
+        v[i + 1] = 0.955 * v[i] + np.sqrt(1 - 0.955 ** 2) * aside / np.linalg.norm(aside)
+    near = v @ v.T >= 0.95
+    rows = spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>")
+    assert embeddings.cheapest_bits(rows.select(F.col("embedding").alias("v"))) > 0
+    got = linked_vectors(rows).toPandas().sort_values("vec_id")
+    assert near.sum() - n >= crowd and (got["n_links"] == near.sum(1) - 1).all()
