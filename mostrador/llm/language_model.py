@@ -17,6 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,20 +33,30 @@ LEAST = 2
 MOST_WORDS = (1 << 31) - 2
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Runs of rows with their words' hashes, an end mark after each text, and where each text starts."""
+def _words(texts: pd.Series) -> tuple[pa.Array, np.ndarray]:
+    """All lower-cased words, with an empty one as end mark after each text, and where each text starts."""
+    empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    text = pc.ascii_lower(pc.ascii_trim_whitespace(pc.fill_null(pa.array(texts, pa.large_string(), from_pandas=True), empty)))
+    # A space behind the last word leaves an empty word after it.
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(text, empty), text, pc.binary_join_element_wise(text, empty, space)))
+    ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return words.flatten(), np.concatenate([[0], ends[:-1]]).astype(np.int64)
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of rows with the sorted hashes of their different words, the place of each word in them, and text starts."""
     for batch in batches:
-        texts = batch["text"].fillna("")
-        run = texts.str.len().cumsum() // RUN
-        for _, at in texts.groupby(run, sort=False).indices.items():
-            words = [[*t.encode("utf-8").lower().split(), b""] for t in texts.iloc[at]]
-            counts = np.fromiter(map(len, words), np.int64, len(words))
-            hashes = np.fromiter((xxh64_intdigest(w) for text in words for w in text), np.uint64, counts.sum())
-            yield batch.iloc[at], hashes.view(np.int64), np.cumsum(counts) - counts
+        run = batch["text"].str.len().fillna(0).cumsum() // RUN
+        for _, at in batch["text"].groupby(run, sort=False).indices.items():
+            words, starts = _words(batch["text"].iloc[at])
+            coded = words.dictionary_encode()
+            different = coded.dictionary.to_numpy(zero_copy_only=False)
+            hashes = np.fromiter(map(xxh64_intdigest, different), np.uint64, len(different)).view(np.int64)
+            once, where = np.unique(hashes, return_inverse=True)
+            yield batch.iloc[at], once, where[coded.indices.to_numpy()], starts
 
 
-def _counted(keys: np.ndarray, parts: int) -> pd.DataFrame:
-    keys, counts = np.unique(keys, return_counts=True)
+def _counted(keys: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
     return pd.DataFrame({"part": part_of(keys, parts), "key": keys, "n": counts})
 
 
@@ -78,7 +90,11 @@ class LanguageModel:
 
     def score(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: training count, base log10 probability and the model's log10 probability."""
-        ids, counts = word_ids(self.words, hashes)
+        return self.score_words(*np.unique(hashes, return_inverse=True), starts)
+
+    def score_words(self, once: np.ndarray, where: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for tokens given as places ``where`` in the different hashes ``once``."""
+        ids, counts = word_ids(self.words, once, where)
         base = np.log10((counts + 1) / (self.tokens + len(self.words) + 1))
         pairs = pair_keys(ids, starts, len(self.words))
         pair, where = np.unique(pairs, return_inverse=True)
@@ -104,9 +120,8 @@ class LanguageModel:
         return counts, base, np.log10(p) - np.where(ids == len(self.words), np.log10(self.rare + 1), 0)
 
 
-def word_ids(words: HashTable, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_ids(words: HashTable, once: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number and training count of every word; all rare words have the number ``len(words)``."""
-    once, where = np.unique(hashes, return_inverse=True)
     places, counts = words.find(once)
     return np.where(counts[:, 0] >= LEAST, places, len(words))[where], counts[where, 0]
 
@@ -132,16 +147,16 @@ def train(docs: DataFrame) -> LanguageModel:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = "part int, key long, n long"
     words = HashTable(_summed(texts.mapInPandas(
-        lambda batches: (_counted(h, parts) for _, h, _ in _runs(batches)), rows), parts), ["n"], "<i8", parts)
+        lambda batches: (_counted(once, np.bincount(where), parts) for _, once, where, _ in _runs(batches)), rows), parts), ["n"], "<i8", parts)
 
     def pairs_of(batches):
-        for _, hashes, starts in _runs(batches):
-            ids, _ = word_ids(words, hashes)
-            yield _counted(pair_keys(ids, starts, len(words)), parts)
+        for _, once, where, starts in _runs(batches):
+            ids, _ = word_ids(words, once, where)
+            yield _counted(*np.unique(pair_keys(ids, starts, len(words)), return_counts=True), parts)
 
     def triples_of(batches):
-        for _, hashes, starts in _runs(batches):
-            ids, _ = word_ids(words, hashes)
+        for _, once, where, starts in _runs(batches):
+            ids, _ = word_ids(words, once, where)
             keys = pair_keys(ids, starts, len(words))
             pair, where = np.unique(keys, return_inverse=True)
             again = (pairs.find(pair)[1][:, 0] >= LEAST)[where]
@@ -235,10 +250,10 @@ def train(docs: DataFrame) -> LanguageModel:
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs(doc_id, text)``."""
     def scores(batches):
-        for rows, hashes, starts in _runs(batches):
-            counts, base, own = model.score(hashes, starts)
+        for rows, once, where, starts in _runs(batches):
+            counts, base, own = model.score_words(once, where, starts)
             yield pd.DataFrame({
-                "doc_id": rows["doc_id"], "n_tokens": np.diff(np.append(starts, len(hashes))),
+                "doc_id": rows["doc_id"], "n_tokens": np.diff(np.append(starts, len(where))),
                 "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
                 "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(own, starts)})
 
