@@ -36,19 +36,61 @@ def in_own_tasks(rows: DataFrame, parts: int) -> DataFrame:
     return rows.withColumn("task", F.get(numbers, F.col("part"))).repartition(parts, "task")
 
 
+def packed(keys: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
+    """Sorted keys and their counts as one row ``(part, keys, counts)`` for each part."""
+    part = part_of(keys, parts)
+    order = np.argsort(part.astype(np.uint16) if parts <= 1 << 16 else part, kind="stable")
+    keys, counts, ends = keys[order], counts[order].astype("<u4"), np.searchsorted(part[order], np.arange(parts + 1))
+    held = np.flatnonzero(np.diff(ends))
+    runs = [slice(ends[p], ends[p + 1]) for p in held]
+    # Steps between sorted keys are small; their upper bytes, laid side by side, shrink in the shuffle.
+    return pd.DataFrame({"part": held, "counts": [counts[r].tobytes() for r in runs], "keys": [
+        np.diff(keys[r], prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for r in runs]})
+
+
+def _unpacked(keys: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(keys, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Every key once, in order, with the sum of its counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64)
+
+
+def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows ``(part, key, n)`` from packed rows sorted by part."""
+    part, keys, counts = None, [], []
+    for batch in batches:
+        for p, k, n in zip(batch["part"], batch["keys"], batch["counts"]):
+            if keys and p != part:
+                yield pd.DataFrame(dict(zip(("key", "n"), _summed(keys, counts)))).assign(part=part)
+                keys, counts = [], []
+            part = p
+            keys.append(_unpacked(k))
+            counts.append(np.frombuffer(n, "<u4"))
+    if keys:
+        yield pd.DataFrame(dict(zip(("key", "n"), _summed(keys, counts)))).assign(part=part)
+
+
 class HashTable:
     """Rows ``(part, key, value columns)``, unique by key, as one key and one value file per part.
 
+    Rows made by ``packed`` are added up by key first, which takes one part at a time into memory.
     Only the file names are kept here; a worker maps the files when it first looks something up.
     """
 
     def __init__(self, rows: DataFrame, columns: list[str], dtype: str, parts: int):
+        add_up = "keys" in rows.columns
         self.parts, self.width, self.dtype = parts, len(columns), dtype
         folder = shared_dir(rows.sparkSession, f"hash-table-{uuid.uuid4().hex}")
 
         def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             open_part, n, out = None, 0, []
-            for batch in batches:
+            for batch in _add_up(batches) if add_up else batches:
                 for part, run in batch.groupby("part", sort=False):
                     if part != open_part:
                         if open_part is not None:
@@ -65,7 +107,8 @@ class HashTable:
                 stream.close()
             return pd.DataFrame({"part": [part], "n": [n], "keys": [out[0][0]], "values": [out[1][0]]})
 
-        self.manifest = staged(rows.select("part", "key", *columns).sortWithinPartitions("part", "key").mapInPandas(
+        rows = rows.sortWithinPartitions("part") if add_up else rows.select("part", "key", *columns).sortWithinPartitions("part", "key")
+        self.manifest = staged(rows.mapInPandas(
             write, "part int, n long, keys string, values string"), "hash-table-manifest")
         # One row per part.
         files = {r["part"]: r for r in self.manifest.collect()}

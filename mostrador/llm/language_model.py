@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from mostrador.llm.common import staged, table
-from mostrador.llm.hash_table import HashTable, in_own_tasks, part_of
+from mostrador.llm.hash_table import HashTable, in_own_tasks, packed, part_of
 
 # Texts are taken in runs of about this many characters.
-RUN = 8_000_000
+RUN = 4_000_000
+# A part of the pairs holds those of about this many words at most, however few partitions Spark shuffles into.
+PART = 1 << 22
 LEAST = 2
 # Two numbers of words share 64 bits, of which one is the sign; two numbers stand for rare words and the start.
 MOST_WORDS = (1 << 31) - 2
@@ -152,7 +154,7 @@ def train(docs: DataFrame) -> LanguageModel:
     def pairs_of(batches):
         for _, once, where, starts in _runs(batches):
             ids, _ = word_ids(words, once, where)
-            yield _counted(*np.unique(pair_keys(ids, starts, len(words)), return_counts=True), parts)
+            yield packed(*np.unique(pair_keys(ids, starts, len(words)), return_counts=True), pair_parts)
 
     def triples_of(batches):
         for _, once, where, starts in _runs(batches):
@@ -181,7 +183,8 @@ def train(docs: DataFrame) -> LanguageModel:
         raise ValueError(f"{len(words):,} different words are more than the {MOST_WORDS:,} that pairs can be numbered with")
     # No pair is more frequent than all tokens together.
     count = "<u4" if tokens < 1 << 32 else "<i8"
-    pairs = HashTable(_summed(texts.mapInPandas(pairs_of, rows), parts), ["n"], count, parts)
+    pair_parts = max(parts, tokens // PART)
+    pairs = HashTable(in_own_tasks(texts.mapInPandas(pairs_of, "part int, counts binary, keys binary"), pair_parts), ["n"], count, pair_parts)
 
     part = F.pandas_udf(lambda keys: pd.Series(part_of(keys.to_numpy(), parts)), "int")
     kept = staged(texts.mapInPandas(triples_of, "pair long, word long, n long").groupBy("pair", "word").agg(
@@ -226,7 +229,7 @@ def train(docs: DataFrame) -> LanguageModel:
                 n, m = np.unique(np.minimum(preceding(p)[1], 5), return_counts=True)
                 yield pd.DataFrame({"n": n, "m": m})
 
-    files = pairs.manifest.select("part").repartition(parts, "part")
+    files = pairs.manifest.select("part").repartition(pair_parts, "part")
     pair_discounts = discounts(totals(files.mapInPandas(times, "n long, m long")))
     by_word = files.mapInPandas(sums, "key long, n long, n1 long, n2 long, n3 long, kinds long").groupBy("key").agg(
         *(F.sum(c).alias(c) for c in ("n", "n1", "n2", "n3", "kinds")))

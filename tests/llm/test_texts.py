@@ -287,6 +287,22 @@ def test_parts_have_tasks_of_their_own(spark):
     assert len(dealt) == len({r["at"] for r in dealt}) == 200
 
 
+def test_packed_counts_of_several_runs_add_up(spark):
+    runs = [[-(1 << 63), -5, 3, 3, (1 << 63) - 1], [3, 9, (1 << 63) - 1], list(range(100))]
+
+    def pack(batches):
+        for batch in batches:
+            for i in batch["id"]:
+                yield hash_table.packed(*np.unique(np.array(runs[i], np.int64), return_counts=True), 3)
+
+    rows = spark.range(len(runs)).repartition(2).mapInPandas(pack, "part int, counts binary, keys binary")
+    held = hash_table.HashTable(hash_table.in_own_tasks(rows, 3), ["n"], "<u4", 3)
+    want = Counter(k for run in runs for k in run)
+    places, counts = held.find(np.array([*want, 777], np.int64))
+    assert counts[:, 0].tolist() == [*want.values(), 0] and len(held) == len(want)
+    assert sorted(places) == [-1, *range(len(want))]
+
+
 def test_language_model_is_a_distribution(spark, docs, empty):
     model = language_model.train(docs)
     words = {w for r in docs.collect() for w in (r["text"] or "").encode().lower().split()} | {b"", b"unseen"}
