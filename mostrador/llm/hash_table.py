@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -15,6 +15,9 @@ from mostrador.llm.common import staged
 from mostrador.llm.files import new_file, read_array
 from mostrador.session import shared_dir
 
+# Packed keys of a part are added up as soon as there are more than this and twice the different ones.
+MOST_HELD = 1 << 21
+
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     """Part of the table that holds each key."""
@@ -36,15 +39,19 @@ def in_own_tasks(rows: DataFrame, parts: int) -> DataFrame:
     return rows.withColumn("task", F.get(numbers, F.col("part"))).repartition(parts, "task")
 
 
-def packed(keys: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
-    """Sorted keys and their counts as one row ``(part, keys, counts)`` for each part."""
-    part = part_of(keys, parts)
+def packed(keys: np.ndarray, counts: np.ndarray, parts: int, part: np.ndarray | None = None, **more: np.ndarray) -> pd.DataFrame:
+    """Sorted keys and their counts as one row ``(part, keys, counts)`` for each part, with ``more`` columns of 32 bits.
+
+    A key goes to the part that would hold it in a table, or to the one given in ``part``.
+    """
+    part = part_of(keys, parts) if part is None else part
     order = np.argsort(part.astype(np.uint16) if parts <= 1 << 16 else part, kind="stable")
-    keys, counts, ends = keys[order], counts[order].astype("<u4"), np.searchsorted(part[order], np.arange(parts + 1))
+    keys, ends = keys[order], np.searchsorted(part[order], np.arange(parts + 1))
     held = np.flatnonzero(np.diff(ends))
     runs = [slice(ends[p], ends[p + 1]) for p in held]
+    small = {name: values[order].astype("<u4") for name, values in ({"counts": counts} | more).items()}
     # Steps between sorted keys are small; their upper bytes, laid side by side, shrink in the shuffle.
-    return pd.DataFrame({"part": held, "counts": [counts[r].tobytes() for r in runs], "keys": [
+    return pd.DataFrame({"part": held} | {name: [values[r].tobytes() for r in runs] for name, values in small.items()} | {"keys": [
         np.diff(keys[r], prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for r in runs]})
 
 
@@ -52,28 +59,38 @@ def _unpacked(keys: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(keys, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Every key once, in order, with the sum of its counts."""
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+def _summed(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Every key once, in order, with the sum of its counts and its other values."""
+    keys, counts, *more = map(np.concatenate, zip(*held))
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64)
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64), *(values[order[first]] for values in more)
 
 
-def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows ``(part, key, n)`` from packed rows sorted by part."""
-    part, keys, counts = None, [], []
+def added_up(batches: Iterator[pd.DataFrame], more: tuple[str, ...] = (), key: Callable[..., np.ndarray] | None = None
+             ) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Of packed rows sorted by part: each part with its keys, the sums of their counts, and ``more`` columns.
+
+    With ``key``, rows are added up by what it makes of the packed keys and ``more``; the packed keys then come last.
+    Memory follows the number of different keys in a part, not the number of rows.
+    """
+    part, held, n, most = None, [], 0, MOST_HELD
     for batch in batches:
-        for p, k, n in zip(batch["part"], batch["keys"], batch["counts"]):
-            if keys and p != part:
-                yield pd.DataFrame(dict(zip(("key", "n"), _summed(keys, counts)))).assign(part=part)
-                keys, counts = [], []
-            part = p
-            keys.append(_unpacked(k))
-            counts.append(np.frombuffer(n, "<u4"))
-    if keys:
-        yield pd.DataFrame(dict(zip(("key", "n"), _summed(keys, counts)))).assign(part=part)
+        for p, k, counts, *values in zip(*(batch[c] for c in ("part", "keys", "counts", *more))):
+            if held and p != part:
+                yield part, _summed(held)
+                held, n, most = [], 0, MOST_HELD
+            part, keys, values = p, _unpacked(k), [np.frombuffer(v, "<u4") for v in values]
+            counts = np.frombuffer(counts, "<u4")
+            held.append((key(keys, *values), counts, *values, keys) if key else (keys, counts, *values))
+            n += len(keys)
+            if n > most:
+                held = [_summed(held)]
+                n = len(held[0][0])
+                most = max(MOST_HELD, 2 * n)
+    if held:
+        yield part, _summed(held)
 
 
 class HashTable:
@@ -90,7 +107,9 @@ class HashTable:
 
         def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             open_part, n, out = None, 0, []
-            for batch in _add_up(batches) if add_up else batches:
+            if add_up:
+                batches = (pd.DataFrame({"part": part, "key": keys, "n": counts}) for part, (keys, counts) in added_up(batches))
+            for batch in batches:
                 for part, run in batch.groupby("part", sort=False):
                     if part != open_part:
                         if open_part is not None:
@@ -123,7 +142,8 @@ class HashTable:
 
     @cached_property
     def _mapped(self) -> list:
-        return [f and (read_array(f[0], "<i8"), read_array(f[1], self.dtype).reshape(-1, self.width)) for f in self.files]
+        return [f and (read_array(f[0], "<i8").view(np.ndarray), read_array(f[1], self.dtype).view(np.ndarray).reshape(-1, self.width))
+                for f in self.files]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the table (-1: missing) and values (0: missing) of every key."""
@@ -131,12 +151,15 @@ class HashTable:
         part = part_of(keys, self.parts)
         # Numbers of 16 bits are sorted in linear time; within a part, sorted keys stay sorted.
         order = np.argsort(part.astype(np.uint16) if self.parts <= 1 << 16 else part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(self.parts + 1))
+        ends = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=self.parts))])
+        sought = keys[order]
         for p, held in enumerate(self._mapped):
-            own = order[ends[p]:ends[p + 1]]
+            own = sought[ends[p]:ends[p + 1]]
             if held is not None and len(own):
-                at = np.minimum(np.searchsorted(held[0], keys[own]), len(held[0]) - 1)
-                hit = held[0][at] == keys[own]
-                places[own[hit]] = self.starts[p] + at[hit]
-                values[own[hit]] = held[1][at[hit]]
+                at = np.searchsorted(held[0], own)
+                np.minimum(at, len(held[0]) - 1, out=at)
+                hit = np.flatnonzero(held[0].take(at) == own)
+                at, to = at.take(hit), order[ends[p]:ends[p + 1]].take(hit)
+                places[to] = at + self.starts[p]
+                values[to] = held[1].take(at, axis=0)
         return places, values

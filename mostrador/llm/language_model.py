@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from mostrador.llm.common import staged, table
-from mostrador.llm.hash_table import HashTable, in_own_tasks, packed, part_of
+from mostrador.llm.hash_table import HashTable, added_up, in_own_tasks, packed, part_of
 
 # Texts are taken in runs of about this many characters.
-RUN = 4_000_000
+RUN = 2_000_000
 # A part of the pairs holds those of about this many words at most, however few partitions Spark shuffles into.
 PART = 1 << 22
 LEAST = 2
@@ -58,14 +58,6 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.nd
             yield batch.iloc[at], once, where[coded.indices.to_numpy()], starts
 
 
-def _counted(keys: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
-    return pd.DataFrame({"part": part_of(keys, parts), "key": keys, "n": counts})
-
-
-def _summed(rows: DataFrame, parts: int) -> DataFrame:
-    return in_own_tasks(rows, parts).groupBy("task", "part", "key").agg(F.sum("n").alias("n"))
-
-
 def discounts(times: dict[int, int]) -> np.ndarray:
     """Discounts of counts 0, 1, 2 and 3 or more, from how many items have each count from 1 to 4."""
     n = [0, *(times.get(k, 0) for k in range(1, 5))]
@@ -96,22 +88,28 @@ class LanguageModel:
 
     def score_words(self, once: np.ndarray, where: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same for tokens given as places ``where`` in the different hashes ``once``."""
-        ids, counts = word_ids(self.words, once, where)
-        base = np.log10((counts + 1) / (self.tokens + len(self.words) + 1))
+        own_ids, own_counts = word_ids(self.words, once)
+        ids, counts = own_ids[where], own_counts[where]
+        base = np.log10((own_counts + 1) / (self.tokens + len(self.words) + 1))[where]
+        # Of every different word, and of the start mark behind them: what follows it, and how many words precede it.
+        total, left, follows = self.contexts.find(np.append(own_ids, len(self.words) + 1))[1].astype(np.float64).T
+        spread = np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / self.kinds + self.floor
+        before = np.roll(where, 1)
+        before[starts] = len(once)
+
         pairs = pair_keys(ids, starts, len(self.words))
-        pair, where = np.unique(pairs, return_inverse=True)
+        pair, at_pair = np.unique(pairs, return_inverse=True)
         times = self.pairs.find(pair)[1][:, 0].astype(np.float64)
-        repeats, kept = self.around.find(pair)[1].T
+        # Only triples seen again are around a pair, so it was seen again too.
+        again, repeats, kept = np.flatnonzero(times >= LEAST), np.zeros(len(pair)), np.zeros(len(pair))
+        repeats[again], kept[again] = self.around.find(pair[again])[1].T
         seen = times - repeats
-        total, left, _ = self.contexts.find(pair >> 32)[1].astype(np.float64).T
-        follows = self.contexts.find(pair & 0xFFFFFFFF)[1][:, 2].astype(np.float64)
-        spread = np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / self.kinds + self.floor
-        own = np.maximum(seen - self.pair_discounts[np.minimum(seen, 3).astype(int)], 0)
-        known = total > 0
-        p = np.where(known, (own + left * spread) / np.where(known, total, 1), spread)[where]
+        own = np.maximum(seen - self.pair_discounts[np.minimum(seen, 3).astype(int)], 0)[at_pair]
+        p, total = spread[where], total[before]
+        p = np.where(total > 0, (own + left[before] * p) / np.where(total > 0, total, 1), p)
 
         # A pair that no triple was kept for leaves all to the lower order.
-        last = np.roll(where, 1)
+        last = np.roll(at_pair, 1)
         after = kept[last] > 0
         after[starts] = False
         at = np.flatnonzero(after)
@@ -122,10 +120,10 @@ class LanguageModel:
         return counts, base, np.log10(p) - np.where(ids == len(self.words), np.log10(self.rare + 1), 0)
 
 
-def word_ids(words: HashTable, once: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number and training count of every word; all rare words have the number ``len(words)``."""
+def word_ids(words: HashTable, once: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number and training count of every hash; all rare words have the number ``len(words)``."""
     places, counts = words.find(once)
-    return np.where(counts[:, 0] >= LEAST, places, len(words))[where], counts[where, 0]
+    return np.where(counts[:, 0] >= LEAST, places, len(words)), counts[:, 0]
 
 
 def pair_keys(ids: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
@@ -147,26 +145,32 @@ def train(docs: DataFrame) -> LanguageModel:
     """Count the words, pairs and triples of all ``docs(text)``; null and empty texts are just an end mark."""
     spark, texts = docs.sparkSession, docs.select("text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = "part int, key long, n long"
-    words = HashTable(_summed(texts.mapInPandas(
-        lambda batches: (_counted(once, np.bincount(where), parts) for _, once, where, _ in _runs(batches)), rows), parts), ["n"], "<i8", parts)
+    rows = "part int, counts binary, keys binary"
+    words = HashTable(in_own_tasks(texts.mapInPandas(
+        lambda batches: (packed(once, np.bincount(where), parts) for _, once, where, _ in _runs(batches)), rows), parts), ["n"], "<i8", parts)
 
     def pairs_of(batches):
         for _, once, where, starts in _runs(batches):
-            ids, _ = word_ids(words, once, where)
+            ids = word_ids(words, once)[0][where]
             yield packed(*np.unique(pair_keys(ids, starts, len(words)), return_counts=True), pair_parts)
 
     def triples_of(batches):
         for _, once, where, starts in _runs(batches):
-            ids, _ = word_ids(words, once, where)
+            ids = word_ids(words, once)[0][where]
             keys = pair_keys(ids, starts, len(words))
             pair, where = np.unique(keys, return_inverse=True)
             again = (pairs.find(pair)[1][:, 0] >= LEAST)[where]
             both = again & np.roll(again, 1)
             both[starts] = False
             at = np.flatnonzero(both)
-            _, first, n = np.unique(triple_keys(keys[at - 1], ids[at]), return_index=True, return_counts=True)
-            yield pd.DataFrame({"pair": keys[at[first] - 1], "word": ids[at[first]], "n": n})
+            triple, n = np.unique(where[at - 1] << 32 | ids[at], return_counts=True)
+            first, word = pair[triple >> 32], triple & 0xFFFFFFFF
+            yield packed(first, n, pair_parts, part_of(triple_keys(first, word), pair_parts), words=word)
+
+    def repeated(batches):
+        for p, (key, n, word, first) in added_up(batches, ("words",), triple_keys):
+            at = np.flatnonzero(n >= LEAST)
+            yield pd.DataFrame({"part": p, "key": key[at], "pair": first[at], "word": word[at], "n": n[at]})
 
     def totals(rows: DataFrame) -> dict[int, int]:
         return {r["n"]: r["m"] for r in rows.groupBy("n").agg(F.sum("m").alias("m")).collect()}
@@ -184,18 +188,16 @@ def train(docs: DataFrame) -> LanguageModel:
     # No pair is more frequent than all tokens together.
     count = "<u4" if tokens < 1 << 32 else "<i8"
     pair_parts = max(parts, tokens // PART)
-    pairs = HashTable(in_own_tasks(texts.mapInPandas(pairs_of, "part int, counts binary, keys binary"), pair_parts), ["n"], count, pair_parts)
+    pairs = HashTable(in_own_tasks(texts.mapInPandas(pairs_of, rows), pair_parts), ["n"], count, pair_parts)
 
     part = F.pandas_udf(lambda keys: pd.Series(part_of(keys.to_numpy(), parts)), "int")
-    kept = staged(texts.mapInPandas(triples_of, "pair long, word long, n long").groupBy("pair", "word").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= LEAST), "triples")
+    kept = staged(in_own_tasks(texts.mapInPandas(triples_of, "part int, counts binary, words binary, keys binary"), pair_parts).sortWithinPartitions(
+        "part").mapInPandas(repeated, "part int, key long, pair long, word long, n long"), "triples")
     often = {r["n"]: r for r in kept.groupBy(F.least("n", F.lit(5)).alias("n")).agg(F.count("*").alias("m"), F.sum("n").alias("all")).collect()}
     # All places of triples but those of kept ones hold a triple seen once.
     once = tokens - texts.count() - sum(r["all"] for r in often.values())
     triple_discounts = discounts({1: once} | {n: r["m"] for n, r in often.items()})
-    key = F.pandas_udf(lambda p, w: pd.Series(triple_keys(p.to_numpy(), w.to_numpy())), "long")
-    triples = HashTable(in_own_tasks(kept.select(key("pair", "word").alias("key"), "n").select(part("key").alias("part"), "key", "n"), parts),
-                        ["n"], "<i8", parts)
+    triples = HashTable(in_own_tasks(kept.select("part", "key", "n"), pair_parts), ["n"], "<i8", pair_parts)
     # Of every pair: the repeats of triples that end with it, and what the triples that start with it keep.
     own = F.col("n") - F.get(F.array(*(F.lit(float(d)) for d in triple_discounts)), F.least("n", F.lit(3)).cast("int"))
     ending = F.shiftleft(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)), 32).bitwiseOR(F.col("word"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -303,6 +304,18 @@ def test_packed_counts_of_several_runs_add_up(spark):
     assert sorted(places) == [-1, *range(len(want))]
 
 
+def test_adding_up_takes_memory_for_different_keys_only(monkeypatch):
+    monkeypatch.setattr(hash_table, "MOST_HELD", 50_000)
+    keys, runs = np.arange(20_000, dtype=np.int64) * 3, 400
+    row = hash_table.packed(keys, np.ones(len(keys), np.int64), 1, words=keys % 7)
+    tracemalloc.start()
+    (part, (got, n, words)), = hash_table.added_up((row for _ in range(runs)), ("words",))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert part == 0 and (got == keys).all() and (n == runs).all() and (words == keys % 7).all()
+    assert most < runs * keys.nbytes / 4
+
+
 def test_language_model_is_a_distribution(spark, docs, empty):
     model = language_model.train(docs)
     words = {w for r in docs.collect() for w in (r["text"] or "").encode().lower().split()} | {b"", b"unseen"}
